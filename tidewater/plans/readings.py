@@ -556,7 +556,7 @@ def daily_distinct_readings_approx(spark: SparkSession, base: str) -> DataFrame:
     memory, so memory per group does not grow with the group.
     """
     r = _readings(spark, base).where(F.col("rowtime").isNotNull())
-    distinct = r.groupBy(*READING_IDENTITY, utc_day(F.col("rowtime")).alias("day")).agg()
+    distinct = r.select(*READING_IDENTITY, utc_day(F.col("rowtime")).alias("day")).distinct()
     return distinct.groupBy("id", "day").agg(F.count(F.lit(1)).cast("double").alias("est"))
 
 
