@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck, rows_of_sql
 from tidewater.plans import readings as R

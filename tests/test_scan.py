@@ -61,3 +61,18 @@ def test_sessions_merge_at_exactly_one_gap(spark):
     out = session_starts(df, ["k"], "ts", F.lit(10), n_buckets=3).select("k", "t", F.unix_micros("session_start").alias("s"))
     got = sorted((r.k, r.t, r.s) for r in out.collect())
     assert got == [("a", 0, 0), ("a", 10, 0), ("a", 20, 0), ("a", 20, 0), ("a", 31, 31), ("b", 5, 5)]
+
+
+def test_hot_key_is_split_across_buckets(spark):
+    from tidewater.operators.scan import BUCKET, with_buckets
+    # Half of the rows belong to one key; the scan's work units are (key, bucket) groups.
+    n = 20_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("k"),
+        F.col("id").alias("t"),
+    )
+    buckets = 16
+    sizes = with_buckets(df, "t", buckets).groupBy("k", BUCKET).count().collect()
+    hot = [r["count"] for r in sizes if r.k == "hot"]
+    assert len(hot) == buckets
+    assert max(hot) <= 2 * (n / 2) / buckets
