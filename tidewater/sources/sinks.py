@@ -61,3 +61,11 @@ def as_topic_messages(df: DataFrame, key_col: str = "msg_key", value_col: str =
 def publish_topic(df: DataFrame, servers: str, topic: str) -> None:
     """Publish keyed text messages to a Kafka topic (needs the Kafka connector on the classpath)."""
     as_topic_messages(df).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
+def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "append") -> None:
+    """Land rows in a named table (at ``path`` when given, else in the session's warehouse)."""
+    writer = df.write.mode(mode).format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
