@@ -40,3 +40,16 @@ def test_topic_messages_are_utf8_key_value(spark):
     df = spark.createDataFrame([("dev-1", "1,2,3")], "msg_key string, value string")
     row = sinks.as_topic_messages(df).collect()[0]
     assert bytes(row.key) == b"dev-1" and bytes(row.value) == b"1,2,3"
+
+
+def test_parsed_times_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+    # A made-up click line for the test.
+    lines = spark.createDataFrame([("f", 1, "Ann,03/03/2025 10:00:00,./home")], "file_name string, line_no long, line string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = parse_clicks(lines)[0].select(F.unix_micros("cTime").alias("u")).first().u
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert micros == int(dt.datetime(2025, 3, 3, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 CLICK_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def parse_utc(text: Column, fmt: str) -> Column:
+    """Parse a zone-less time as UTC whatever the session time zone; null when it does not parse."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
 # One CSV field: a quoted field (doubled quotes inside) or a run of non-comma characters.
 CSV_FIELD = '"(?:[^"]|"")*"|[^,]*'
 
@@ -38,7 +43,7 @@ def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     third fields are non-empty. The user is kept untrimmed; the url trimmed.
     """
     parts = F.split(F.col("line"), ",", -1)
-    ctime = F.try_to_timestamp(F.trim(parts[1]), F.lit(CLICK_TIME_FORMAT))
+    ctime = parse_utc(F.trim(parts[1]), CLICK_TIME_FORMAT)
     staged = lines.select(
         "file_name", "line_no", "line",
         F.when(F.size(parts) == 3, parts[0]).alias("user"),
@@ -85,7 +90,7 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         f[0].alias("field1"), f[1].alias("_f2"), f[2].alias("_f3"), f[3].alias("_f4"),
     ).select(
         "*",
-        F.try_to_timestamp(F.col("_f2"), F.lit(CSV_TIME_FORMAT)).alias("field2"),
+        parse_utc(F.col("_f2"), CSV_TIME_FORMAT).alias("field2"),
         F.col("_f3").try_cast("long").alias("field3"),
         F.col("_f4").try_cast("double").alias("field4"),
     )
