@@ -9,6 +9,7 @@ from tidewater.functions.udfs import register_add
 from tidewater.operators.iterate import iterate_bulk, iterate_workset
 from tidewater.operators.joins import asof_latest, join_small
 from tidewater.operators.windows import floor_time, sliding_by_panes, us, utc_day
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 PAY_COLUMNS = ["pay_id", "emp_id", "grade", "salary", "ts"]
@@ -316,27 +317,39 @@ def _managers(spark: SparkSession, base: str) -> DataFrame:
     return j.select("id", "dept", F.when(F.col("_known"), F.col("manager_id")).alias("up"))
 
 
-def staff_chain_depth(spark: SparkSession, base: str, max_rounds: int = 64) -> DataFrame:
-    """Climb each management chain round by round to its top; depth and top person, null after the limit.
+def staff_chain_depth(spark: SparkSession, base: str, max_depth: int = 64) -> DataFrame:
+    """Climb each management chain to its top; depth and top person, null beyond ``max_depth`` steps.
 
-    Only rows still climbing take part in a round; finished rows leave.
+    Climbing goes by pointer jumping: each round, every row still climbing
+    moves its pointer to its pointer's pointer, so the distance it covers
+    doubles and chains up to ``max_depth`` finish in about log2(max_depth) + 1
+    rounds. Rows that reach a top leave; rows whose distance passes the limit
+    (long chains and management cycles) stop with null depth and top.
     """
-    links = _managers(spark, base).select(F.col("id").alias("cur"), "up")
-    start = read_table(spark, base, "staff").select("id", F.col("id").alias("cur"), F.lit(0).alias("depth"))
-
-    def step(_delta: DataFrame, climbing: DataFrame) -> tuple[DataFrame, DataFrame]:
-        looked = climbing.join(links, "cur", "left")
-        done = looked.where(F.col("up").isNull()).select("id", F.col("depth"), F.col("cur").alias("top_id"))
-        moving = looked.where(F.col("up").isNotNull() & (F.col("depth") < max_rounds)).select(
-            "id", F.col("up").alias("cur"), (F.col("depth") + 1).alias("depth")
-        )
-        return done, moving
-
-    empty = start.select("id", "depth", F.col("cur").alias("top_id")).where(F.lit(False))
-    first_done, climbing = step(empty, start)
-    solution, _, _ = iterate_workset(first_done, climbing, step, max_rounds + 1)
+    links = _managers(spark, base).select("id", "up")
+    tops = links.where(F.col("up").isNull()).select("id", F.lit(0).alias("depth"), F.col("id").alias("top_id"))
+    climbing = links.where(F.col("up").isNotNull()).select("id", F.col("up").alias("nxt"), F.lit(1).alias("dist"))
+    shared_dir(spark)
+    done = tops.checkpoint()
+    rounds = max_depth.bit_length() + 1
+    for _ in range(rounds):
+        # Where each pointer stands: finished rows know their depth and top, climbing rows their next pointer.
+        state = done.select(F.col("id").alias("nxt"), F.col("depth").alias("_d"), F.col("top_id").alias("_top"),
+                            F.lit(None).cast("long").alias("_n2"), F.lit(None).cast("int").alias("_dist2")) \
+            .unionByName(climbing.select(F.col("id").alias("nxt"), F.lit(None).cast("int").alias("_d"),
+                                         F.lit(None).cast("long").alias("_top"), F.col("nxt").alias("_n2"),
+                                         F.col("dist").alias("_dist2")))
+        step = climbing.join(state, "nxt", "left")
+        finished = step.where(F.col("_top").isNotNull()).select(
+            "id", (F.col("dist") + F.col("_d")).alias("depth"), F.col("_top").alias("top_id"))
+        moved = step.where(F.col("_n2").isNotNull()).select(
+            "id", F.col("_n2").alias("nxt"), (F.col("dist") + F.col("_dist2")).alias("dist"))
+        done = done.unionByName(finished.where(F.col("depth") <= max_depth)).checkpoint()
+        climbing = moved.where(F.col("dist") <= max_depth).checkpoint()
+        if climbing.isEmpty():
+            break
     staff_ids = read_table(spark, base, "staff").select("id")
-    return staff_ids.join(solution, "id", "left").select("id", F.col("depth").cast("int").alias("depth"), "top_id")
+    return staff_ids.join(done, "id", "left").select("id", F.col("depth").cast("int").alias("depth"), "top_id")
 
 
 STAFF_CHAIN_DEPTH_SQL = """
