@@ -53,3 +53,21 @@ def test_parsed_times_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert micros == int(dt.datetime(2025, 3, 3, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_sorted_files_read_back_in_order(spark, tmp_path):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v")).repartition(7)
+    out = str(tmp_path / "sorted")
+    sinks.write_sorted(df, out, [F.col("v").desc()])
+    files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    values = [r.v for f in files for r in spark.read.parquet(f"{out}/{f}").collect()]
+    assert values == sorted(values, reverse=True) and len(values) == 5000
+
+
+def test_parts_and_named_table(spark, tmp_path):
+    df = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "v int, part int")
+    out = str(tmp_path / "parts")
+    sinks.write_parts(df, out)
+    assert spark.read.parquet(f"{out}/part=1").count() == 2
+    sinks.write_table(df, "landed_rows", path=str(tmp_path / "table"), mode="overwrite")
+    assert spark.table("landed_rows").count() == 3
