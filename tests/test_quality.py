@@ -8,6 +8,7 @@ from tidewater.plans import quality as Q
 CASES = [
     (Q.late_arrival_profile, Q.LATE_ARRIVAL_PROFILE_SQL),
     (Q.sensor_silence_gaps, Q.SENSOR_SILENCE_GAPS_SQL),
+    (Q.sensor_above_threshold_runs, Q.SENSOR_ABOVE_THRESHOLD_RUNS_SQL),
 ]
 
 

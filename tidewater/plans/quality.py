@@ -1,13 +1,14 @@
-"""Data-quality jobs for the telemetry feed: arrival lag per gateway, silent periods per sensor."""
+"""Monitoring jobs for the telemetry feed: arrival lag per gateway, silent periods and threshold runs per sensor."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Agg, running
+from tidewater.operators.joins import join_small
+from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
 from tidewater.operators.windows import us, utc_day
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import READING_IDENTITY, read_table
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -67,3 +68,44 @@ g AS (SELECT id, lag(rowtime) OVER (PARTITION BY id ORDER BY rowtime) AS gap_sta
 SELECT id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_s
 FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000
 """
+
+
+def sensor_above_threshold_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor, maximal runs of consecutive readings above the sensor's threshold.
+
+    Readings are deduplicated (relays and repeats count once), must have a
+    valid var2 (not null, not the -9999 sentinel) and a listed threshold, and
+    are ordered by event time. A run is a maximal stretch of consecutive such
+    readings with var2 > threshold. Two ordered scans (previous reading's
+    state, then the start of the current run) keep a busy sensor spread over
+    many tasks.
+    """
+    r = read_table(spark, base, "sensor_readings").where(
+        F.col("rowtime").isNotNull() & F.col("var2").isNotNull() & (F.col("var2") != -9999.0)
+    ).select(*READING_IDENTITY).distinct()
+    sites = read_table(spark, base, "sensor_sites").where(F.col("threshold").isNotNull()).select("id", "threshold")
+    judged = join_small(r, sites, "id", "inner").withColumn("_above", F.col("var2") > F.col("threshold"))
+    order = [F.col(c) for c in ("rowtime", "var1", "var2", "var3", "flag")]
+    staged = with_buckets(judged, "rowtime")
+    prev = running(staged, ["id"], order, "rowtime",
+                   [Agg("_prev", "max", F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], F.col("_above").alias("a")))],
+                   include_current=False)
+    starts = prev.withColumn("_start", F.col("_above") & F.coalesce(~F.col("_prev.a"), F.lit(True)))
+    runs = running(starts, ["id"], order, "rowtime",
+                   [Agg("_run", "max", F.when(F.col("_start"), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])))])
+    above = runs.where(F.col("_above")).drop(BUCKET)
+    return above.groupBy("id", F.col("_run.o0").alias("run_start")).agg(
+        F.max("rowtime").alias("run_end"), F.count(F.lit(1)).alias("readings"), F.max("var2").alias("max_var2")
+    )
+
+
+SENSOR_ABOVE_THRESHOLD_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT id, rowtime, var1, var2, var3, flag FROM sensor_readings
+           WHERE rowtime IS NOT NULL AND var2 IS NOT NULL AND var2 <> -9999),
+j AS (SELECT d.*, d.var2 > s.threshold AS above FROM d JOIN sensor_sites s ON d.id = s.id WHERE s.threshold IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY rowtime, var1 NULLS FIRST, var2 NULLS FIRST, var3 NULLS FIRST,
+                                   flag NULLS FIRST) AS k FROM j),
+g AS (SELECT *, k - row_number() OVER (PARTITION BY id, above ORDER BY k) AS grp FROM o)
+SELECT id, min(rowtime) AS run_start, max(rowtime) AS run_end, count(*) AS readings, max(var2) AS max_var2
+FROM g WHERE above GROUP BY id, grp
+"""
