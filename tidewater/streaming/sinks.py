@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +50,13 @@ def current_table(log: DataFrame, keys: list[str], order: list[str] | None = Non
     w = Window.partitionBy(*keys).orderBy(*ranking)
     latest = log.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
     return latest.drop("_v", BATCH)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows written under ``path`` so far, or None before the first batch has written any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
