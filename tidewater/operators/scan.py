@@ -59,7 +59,8 @@ def with_buckets(df: DataFrame, col: str, n_buckets: int | None = None, out: str
     if nb <= 1:
         return staged.drop(_ORDER_VALUE).withColumn(out, F.lit(0))
     probs = [i / nb for i in range(1, nb)]
-    cuts = staged.where(F.col(_ORDER_VALUE) > float("-inf")).approxQuantile(_ORDER_VALUE, probs, 1.0 / (8 * nb))
+    # Half a bucket of rank error keeps buckets within about 2x of even; results never depend on it.
+    cuts = staged.where(F.col(_ORDER_VALUE) > float("-inf")).approxQuantile(_ORDER_VALUE, probs, 1.0 / (2 * nb))
     splits = [float("-inf")] + sorted({c for c in cuts if c is not None}) + [float("inf")]
     if len(splits) < 3:
         return staged.drop(_ORDER_VALUE).withColumn(out, F.lit(0))
