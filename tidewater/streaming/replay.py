@@ -67,7 +67,7 @@ def run_in_increments(
     order_col: str,
     start: Callable[[DataFrame, str], StreamingQuery],
     name: str,
-    slices: int = 8,
+    slices: int = 4,
 ) -> Replay:
     """Replay ``df`` in arrival order through the streaming query built by ``start(stream, checkpoint)``.
 
