@@ -32,7 +32,7 @@ def click_filter_to_csv(spark: SparkSession, base: str, user: str = "Marisol") -
 
 _PARSED_CLICKS_SQL = """
 WITH p AS (SELECT file_name, line_no, string_split(line, ',') AS f FROM raw_file_lines WHERE starts_with(file_name, 'clicklog/')),
-c AS (SELECT f[1] AS user, try_strptime(trim(f[2]), '%d/%m/%Y %H:%M:%S') AS cTime, trim(f[3]) AS url, f[3] AS raw_url,
+c AS (SELECT f[1] AS user, (try_strptime(trim(f[2]), '%d/%m/%Y %H:%M:%S') AT TIME ZONE 'UTC') AS cTime, trim(f[3]) AS url, f[3] AS raw_url,
              file_name, line_no FROM p WHERE len(f) = 3)
 SELECT user, cTime, url, file_name, line_no FROM c WHERE length(user) > 0 AND cTime IS NOT NULL AND length(raw_url) > 0
 """
@@ -61,7 +61,7 @@ WITH c AS ({_PARSED_CLICKS_SQL}),
 g AS (SELECT *, CASE WHEN lag(cTime) OVER w IS NULL OR epoch_us(cTime) - epoch_us(lag(cTime) OVER w) > 1800000000
                      THEN 1 ELSE 0 END AS st FROM c WINDOW w AS (PARTITION BY user ORDER BY cTime, file_name, line_no)),
 s AS (SELECT *, sum(st) OVER (PARTITION BY user ORDER BY cTime, file_name, line_no) AS sn FROM g)
-SELECT user, min(cTime) AS session_start, make_timestamp(max(epoch_us(cTime)) + 1800000000) AS session_end,
+SELECT user, min(cTime) AS session_start, (make_timestamp(max(epoch_us(cTime)) + 1800000000) AT TIME ZONE 'UTC') AS session_end,
        count(*) AS clicks, count(DISTINCT url) AS distinct_urls,
        arg_min(url, (cTime, file_name, line_no)) AS first_url, arg_max(url, (cTime, file_name, line_no)) AS last_url
 FROM s GROUP BY user, sn

@@ -30,7 +30,7 @@ def reading_event_tumbling_join(spark: SparkSession, base: str, size_us: int = u
 
 
 READING_EVENT_TUMBLING_JOIN_SQL = """
-SELECT r.id, make_timestamp((epoch_us(r.rowtime) // 1000000) * 1000000) AS window_start, r.rowtime, r.proctime,
+SELECT r.id, (make_timestamp((epoch_us(r.rowtime) // 1000000) * 1000000) AT TIME ZONE 'UTC') AS window_start, r.rowtime, r.proctime,
        r.gateway, r.var1, e.event_id, e.ts AS event_ts
 FROM sensor_readings r JOIN pattern_events e
   ON r.id = e.device_id AND epoch_us(r.rowtime) // 1000000 = epoch_us(e.ts) // 1000000
@@ -49,7 +49,7 @@ def reading_event_sliding_join(spark: SparkSession, base: str, size_us: int = us
 READING_EVENT_SLIDING_JOIN_SQL = """
 WITH r AS (SELECT *, epoch_us(rowtime) // 200000 - k AS w FROM sensor_readings, range(5) t(k) WHERE rowtime IS NOT NULL),
 e AS (SELECT *, epoch_us(ts) // 200000 - k AS w FROM pattern_events, range(5) t(k))
-SELECT r.id, make_timestamp(r.w * 200000) AS window_start, r.rowtime, r.proctime, r.gateway, r.var1,
+SELECT r.id, (make_timestamp(r.w * 200000) AT TIME ZONE 'UTC') AS window_start, r.rowtime, r.proctime, r.gateway, r.var1,
        e.event_id, e.ts AS event_ts
 FROM r JOIN e ON r.id = e.device_id AND r.w = e.w
 """
@@ -97,7 +97,7 @@ g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 10000 THE
       FROM t WINDOW w AS (PARTITION BY id ORDER BY t)),
 s AS (SELECT id, t, max(st) OVER (PARTITION BY id ORDER BY t) AS ss FROM g),
 b AS (SELECT id, ss, max(t) + 10000 AS se FROM s GROUP BY ALL)
-SELECT r.id, make_timestamp(s1.ss) AS session_start, make_timestamp(b.se) AS session_end, r.rowtime, r.proctime,
+SELECT r.id, (make_timestamp(s1.ss) AT TIME ZONE 'UTC') AS session_start, (make_timestamp(b.se) AT TIME ZONE 'UTC') AS session_end, r.rowtime, r.proctime,
        r.gateway, r.var1, e.event_id
 FROM sensor_readings r JOIN s s1 ON r.id = s1.id AND epoch_us(r.rowtime) = s1.t
 JOIN pattern_events e ON e.device_id = r.id

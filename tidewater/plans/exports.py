@@ -36,7 +36,7 @@ f AS (SELECT file_name, line_no, ok, len(raw) AS n,
 """
 
 CSV_DIALECT_INGEST_SQL = _EXPORT_FIELDS_SQL + """
-SELECT file_name, line_no, fs[1] AS field1, try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') AS field2,
+SELECT file_name, line_no, fs[1] AS field1, (try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC') AS field2,
        TRY_CAST(fs[3] AS BIGINT) AS field3, TRY_CAST(fs[4] AS DOUBLE) AS field4
 FROM f WHERE ok AND n = 4
   AND (fs[2] IS NULL OR try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') IS NOT NULL)

@@ -103,7 +103,7 @@ def salary_sliding_sum(spark: SparkSession, base: str) -> DataFrame:
 SALARY_SLIDING_SUM_SQL = """
 WITH p AS (SELECT emp_id, salary, epoch_us(ts) // 600000000 AS pane FROM payroll_events),
 f AS (SELECT emp_id, salary, pane - k AS ws FROM p, range(6) t(k))
-SELECT emp_id, make_timestamp(ws * 600000000) AS window_start, make_timestamp(ws * 600000000 + 3600000000) AS window_end,
+SELECT emp_id, (make_timestamp(ws * 600000000) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(ws * 600000000 + 3600000000) AT TIME ZONE 'UTC') AS window_end,
        sum(salary) AS salary_sum, count(*) AS n
 FROM f GROUP BY emp_id, ws
 """
@@ -135,7 +135,7 @@ SALARY_WINDOW_FOLD_SQL = """
 WITH p AS (SELECT emp_id, pay_id, ts, CAST(salary AS VARCHAR) AS txt, epoch_us(ts) // 600000000 AS pane
            FROM payroll_events WHERE salary IS NOT NULL),
 f AS (SELECT *, pane - k AS ws FROM p, range(6) t(k))
-SELECT emp_id, make_timestamp(ws * 600000000) AS window_start, 'seed:' || string_agg(txt, '' ORDER BY ts, pay_id) AS folded
+SELECT emp_id, (make_timestamp(ws * 600000000) AT TIME ZONE 'UTC') AS window_start, 'seed:' || string_agg(txt, '' ORDER BY ts, pay_id) AS folded
 FROM f GROUP BY emp_id, ws
 """
 
@@ -256,7 +256,7 @@ def payroll_staff_version_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 PAYROLL_STAFF_VERSION_JOIN_SQL = """
-WITH v AS (SELECT t_id, make_timestamp(CAST(trim(t_proctime) AS BIGINT) * 1000) AS valid_from, min(t_value) AS t_value
+WITH v AS (SELECT t_id, (make_timestamp(CAST(trim(t_proctime) AS BIGINT) * 1000) AT TIME ZONE 'UTC') AS valid_from, min(t_value) AS t_value
            FROM staff_versions WHERE t_proctime IS NOT NULL AND regexp_full_match(trim(t_proctime), '[0-9]+')
            GROUP BY ALL)
 SELECT p.pay_id, p.emp_id, p.ts, p.salary,

@@ -201,11 +201,11 @@ SENSOR_WINDOW_STATS_SQL = """
 WITH w AS (
   SELECT id, epoch_us(rowtime) // 3600000000 AS h, var1 FROM sensor_readings
   WHERE rowtime IS NOT NULL AND var1 IS NOT NULL)
-SELECT id, make_timestamp(h * 3600000000) AS window_start,
-       make_timestamp((h + 1) * 3600000000) AS window_end,
+SELECT id, (make_timestamp(h * 3600000000) AT TIME ZONE 'UTC') AS window_start,
+       (make_timestamp((h + 1) * 3600000000) AT TIME ZONE 'UTC') AS window_end,
        min(var1) AS min_v, max(var1) AS max_v, CAST(sum(var1) AS BIGINT) AS sum_v,
        CAST(sum(var1) AS BIGINT) // count(*) AS avg_v,
-       make_timestamp((h + 1) * 3600000000 - 1000) AS row_time
+       (make_timestamp((h + 1) * 3600000000 - 1000) AT TIME ZONE 'UTC') AS row_time
 FROM w GROUP BY id, h
 """
 
@@ -224,8 +224,8 @@ SENSOR_WINDOW_INT_AVG_SQL = """
 WITH p AS (SELECT id, var1, epoch_us(rowtime) // 600000000 AS pane FROM sensor_readings
            WHERE rowtime IS NOT NULL AND var1 IS NOT NULL),
 f AS (SELECT id, var1, pane - k AS ws FROM p, range(6) t(k))
-SELECT id, make_timestamp(ws * 600000000) AS window_start,
-       make_timestamp(ws * 600000000 + 3600000000) AS window_end,
+SELECT id, (make_timestamp(ws * 600000000) AT TIME ZONE 'UTC') AS window_start,
+       (make_timestamp(ws * 600000000 + 3600000000) AT TIME ZONE 'UTC') AS window_end,
        CAST(sum(var1) AS BIGINT) AS sum_v, count(*) AS cnt,
        CAST(sum(var1) AS BIGINT) // count(*) AS avg_v
 FROM f GROUP BY id, ws
@@ -248,7 +248,7 @@ def proctime_tumbling_counts(spark: SparkSession, base: str) -> DataFrame:
 
 PROCTIME_TUMBLING_COUNTS_SQL = """
 WITH w AS (SELECT id, var1, epoch_us(proctime) // 60000000 AS m FROM sensor_readings)
-SELECT id, make_timestamp(m * 60000000) AS window_start, make_timestamp((m + 1) * 60000000) AS window_end,
+SELECT id, (make_timestamp(m * 60000000) AT TIME ZONE 'UTC') AS window_start, (make_timestamp((m + 1) * 60000000) AT TIME ZONE 'UTC') AS window_end,
        count(*) AS n, CAST(sum(var1) AS BIGINT) AS var1_sum
 FROM w GROUP BY id, m
 """
@@ -266,7 +266,7 @@ def window_top_k_sensors(spark: SparkSession, base: str, k: int = 3) -> DataFram
 
 
 WINDOW_TOP_K_SENSORS_SQL = """
-WITH m AS (SELECT make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AS window_start,
+WITH m AS (SELECT (make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AT TIME ZONE 'UTC') AS window_start,
                   id, min(var2) AS min_var2
            FROM sensor_readings WHERE rowtime IS NOT NULL AND var2 IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY min_var2, id) AS INTEGER) AS rnk FROM m)
@@ -312,7 +312,7 @@ WINDOW_EARLY_FIRINGS_SQL = """
 WITH r AS (SELECT id, var1, (epoch_us(rowtime) // 3600000000) * 3600000000 AS ws, epoch_us(rowtime) AS t
            FROM sensor_readings WHERE rowtime IS NOT NULL),
 f AS (SELECT id, ws, ws + k * 600000000 AS ft FROM (SELECT DISTINCT id, ws FROM r), range(1, 7) t(k))
-SELECT f.id, make_timestamp(f.ws) AS window_start, make_timestamp(f.ft) AS fire_time,
+SELECT f.id, (make_timestamp(f.ws) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(f.ft) AT TIME ZONE 'UTC') AS fire_time,
        count(*) AS n, CAST(sum(r.var1) AS BIGINT) AS var1_sum
 FROM f JOIN r ON r.id = f.id AND r.ws = f.ws AND r.t < f.ft
 GROUP BY f.id, f.ws, f.ft
@@ -335,7 +335,7 @@ def window_last_n_evict(spark: SparkSession, base: str, n: int = 10) -> DataFram
 
 
 WINDOW_LAST_N_EVICT_SQL = """
-WITH r AS (SELECT *, make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AS window_start
+WITH r AS (SELECT *, (make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AT TIME ZONE 'UTC') AS window_start
            FROM sensor_readings WHERE rowtime IS NOT NULL),
 k AS (SELECT *, row_number() OVER (PARTITION BY id, window_start ORDER BY proctime DESC NULLS LAST,
         rowtime DESC NULLS LAST, gateway DESC NULLS LAST, var1 DESC NULLS LAST, var2 DESC NULLS LAST,
@@ -369,7 +369,7 @@ g AS (SELECT *, CASE WHEN lag(rowtime) OVER w IS NULL
       FROM r WINDOW w AS (PARTITION BY id ORDER BY rowtime)),
 s AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY rowtime, st DESC
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
-SELECT id, min(rowtime) AS session_start, make_timestamp(max(epoch_us(rowtime)) + {gap_us}) AS session_end,
+SELECT id, min(rowtime) AS session_start, (make_timestamp(max(epoch_us(rowtime)) + {gap_us}) AT TIME ZONE 'UTC') AS session_end,
        count(*) AS n{extra}
 FROM s GROUP BY id, sn
 """
@@ -413,7 +413,7 @@ WITH r AS (SELECT id, flag, epoch_us(rowtime) AS t,
 g AS (SELECT *, max(e) OVER (PARTITION BY id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r),
 s AS (SELECT *, max(CASE WHEN reach IS NULL OR t > reach THEN t END)
                   OVER (PARTITION BY id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ss FROM g)
-SELECT id, make_timestamp(ss) AS session_start, make_timestamp(max(e)) AS session_end, count(*) AS n,
+SELECT id, (make_timestamp(ss) AT TIME ZONE 'UTC') AS session_start, (make_timestamp(max(e)) AT TIME ZONE 'UTC') AS session_end, count(*) AS n,
        count(*) FILTER (WHERE flag = 0) AS markers
 FROM s GROUP BY id, ss
 """
@@ -463,7 +463,7 @@ SENSOR_HOURLY_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT id, rowtime, var1, var2, var3, flag FROM sensor_readings WHERE rowtime IS NOT NULL),
 j AS (SELECT d.*, s.site, s.threshold, var2 IS NOT NULL AND var2 <> -9999 AS valid
       FROM d JOIN sensor_sites s ON d.id = s.id)
-SELECT site, make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AS hour_start,
+SELECT site, (make_timestamp((epoch_us(rowtime) // 3600000000) * 3600000000) AT TIME ZONE 'UTC') AS hour_start,
        count(DISTINCT id) AS sensors, count(*) AS readings,
        avg(CASE WHEN valid THEN var2 END) AS avg_var2,
        CASE WHEN count(*) FILTER (WHERE valid AND threshold IS NOT NULL) > 0 THEN
@@ -500,7 +500,7 @@ SITE_HOUR_COVERAGE_SQL = """
 WITH r AS (SELECT id, epoch_us(rowtime) // 3600000000 AS h FROM sensor_readings WHERE rowtime IS NOT NULL),
 hs AS (SELECT unnest(range(min(h), max(h) + 1)) AS h FROM r),
 c AS (SELECT id, h, count(*) AS n FROM r GROUP BY ALL)
-SELECT s.id, make_timestamp(hs.h * 3600000000) AS hour_start, coalesce(c.n, 0) AS n
+SELECT s.id, (make_timestamp(hs.h * 3600000000) AT TIME ZONE 'UTC') AS hour_start, coalesce(c.n, 0) AS n
 FROM sensor_sites s CROSS JOIN hs LEFT JOIN c ON c.id = s.id AND c.h = hs.h
 """
 

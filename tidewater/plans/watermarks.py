@@ -58,7 +58,7 @@ FROM w
 """
 
 
-WATERMARK_AUDIT_BOUNDED_SQL = _audit_sql("make_timestamp(epoch_us(pm) - 10000000)")
+WATERMARK_AUDIT_BOUNDED_SQL = _audit_sql("(make_timestamp(epoch_us(pm) - 10000000) AT TIME ZONE 'UTC')")
 
 
 def watermark_audit_periodic(spark: SparkSession, base: str, bound_us: int = us(1, "s")) -> DataFrame:
@@ -71,7 +71,7 @@ def watermark_audit_periodic(spark: SparkSession, base: str, bound_us: int = us(
     )
 
 
-WATERMARK_AUDIT_PERIODIC_SQL = _audit_sql("make_timestamp(epoch_us(pm) - 1000000)", ", rm AS clamped_ts")
+WATERMARK_AUDIT_PERIODIC_SQL = _audit_sql("(make_timestamp(epoch_us(pm) - 1000000) AT TIME ZONE 'UTC')", ", rm AS clamped_ts")
 
 
 def watermark_audit_punctuated(spark: SparkSession, base: str) -> DataFrame:
@@ -90,7 +90,7 @@ def watermark_source_emitted(spark: SparkSession, base: str) -> DataFrame:
     return out.select("id", "gateway", "rowtime", "proctime", "watermark", _late("watermark").alias("is_late"))
 
 
-WATERMARK_SOURCE_EMITTED_SQL = _audit_sql("make_timestamp(epoch_us(pm) - 1000)")
+WATERMARK_SOURCE_EMITTED_SQL = _audit_sql("(make_timestamp(epoch_us(pm) - 1000) AT TIME ZONE 'UTC')")
 
 
 def ascending_order_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +133,7 @@ LATE_READING_ROUTING_SQL = """
 WITH w AS (SELECT *, epoch_us(max(rowtime) OVER (ORDER BY epoch_us(proctime) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 10000000 AS wm,
                   (epoch_us(rowtime) // 60000000) * 60000000 AS ws
            FROM sensor_readings WHERE rowtime IS NOT NULL)
-SELECT id, gateway, rowtime, proctime, make_timestamp(ws) AS window_start,
+SELECT id, gateway, rowtime, proctime, (make_timestamp(ws) AT TIME ZONE 'UTC') AS window_start,
        CASE WHEN wm IS NULL OR ws + 59999000 > wm THEN 'on_time'
             WHEN ws + 59999000 + 60000000 > wm THEN 'late' ELSE 'too_late' END AS route
 FROM w
@@ -163,7 +163,7 @@ BOUNDED_WATERMARK_WINDOW_SUM_SQL = """
 WITH w AS (SELECT *, epoch_us(max(rowtime) OVER (ORDER BY epoch_us(proctime) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 10000000 AS wm,
                   (epoch_us(rowtime) // 10000000) * 10000000 AS ws
            FROM sensor_readings WHERE rowtime IS NOT NULL)
-SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+SELECT id, (make_timestamp(ws) AT TIME ZONE 'UTC') AS window_start, (make_timestamp(ws + 10000000) AT TIME ZONE 'UTC') AS window_end,
        CAST(sum(var1) AS BIGINT) AS var1_sum, count(*) AS kept
 FROM w WHERE wm IS NULL OR ws + 9999000 > wm GROUP BY id, ws
 """
