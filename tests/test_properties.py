@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import asof_latest
 from tidewater.operators.windows import session_starts
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 events = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 60), st.integers(1, 12)),
