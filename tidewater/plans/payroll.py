@@ -395,3 +395,34 @@ r(id, eff_dept, source_id) AS (
   SELECT m.id, r.eff_dept, r.source_id FROM m JOIN r ON m.up = r.id WHERE m.dept IS NULL)
 SELECT m.id, m.dept, r.eff_dept, r.source_id FROM m LEFT JOIN r ON m.id = r.id
 """
+
+
+def payroll_reversal_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Each reversal (negative salary) matched to the payment it reverses, or flagged as unmatched.
+
+    The original is the same employee's latest earlier positive payment of the
+    same amount (resent copies are one payment). It is an as-of join keyed by
+    (employee, amount), so an employee with many payments is still split over
+    time ranges.
+    """
+    pay = _pay(spark, base).where(F.col("salary").isNotNull()).select("pay_id", "emp_id", "salary", "ts").distinct()
+    reversals = pay.where(F.col("salary") < 0).select(
+        "pay_id", "emp_id", "ts", "salary", (-F.col("salary")).alias("amount"))
+    originals = pay.where(F.col("salary") > 0).select(
+        F.col("emp_id").alias("o_emp"), F.col("salary").alias("o_amount"), F.col("ts").alias("o_ts"),
+        F.col("pay_id").alias("original_id"))
+    j = asof_latest(reversals, originals, ["emp_id", "amount"], ["o_emp", "o_amount"], "ts", "o_ts",
+                    ["original_id"], ["original_id"])
+    return j.select("pay_id", "emp_id", "ts", "salary", "original_id", F.col("asof_time").alias("original_ts"),
+                    F.col("original_id").isNotNull().alias("matched"))
+
+
+PAYROLL_REVERSAL_AUDIT_SQL = """
+WITH p AS (SELECT DISTINCT pay_id, emp_id, salary, ts FROM payroll_events WHERE salary IS NOT NULL),
+r AS (SELECT * FROM p WHERE salary < 0),
+o AS (SELECT * FROM p WHERE salary > 0),
+m AS (SELECT r.pay_id, arg_max(o.pay_id, (o.ts, o.pay_id)) AS original_id, max(o.ts) AS original_ts
+      FROM r JOIN o ON o.emp_id = r.emp_id AND o.salary = -r.salary AND o.ts <= r.ts GROUP BY r.pay_id)
+SELECT r.pay_id, r.emp_id, r.ts, r.salary, m.original_id, m.original_ts, m.original_id IS NOT NULL AS matched
+FROM r LEFT JOIN m ON r.pay_id = m.pay_id
+"""
