@@ -24,3 +24,29 @@ def register_add(spark: SparkSession) -> list[str]:
             f"RETURNS {result} RETURN a + b"
         )
     return list(ADD_FORMS)
+
+
+class UrlParams:
+    """Table function: one row (pos, param, value) per non-empty piece of a url's query string.
+
+    The query is the text after the first '?', split on '&'; param is the text
+    before the first '=', value the text after it (null without '='), taken
+    literally. Urls without '?' give no rows.
+    """
+
+    def eval(self, url: str):
+        if url is None or "?" not in url:
+            return
+        for pos, piece in enumerate(url.split("?", 1)[1].split("&")):
+            if not piece:
+                continue
+            param, eq, value = piece.partition("=")
+            yield pos, param, (value if eq else None)
+
+
+def register_url_params(spark: SparkSession, name: str = "url_params") -> str:
+    """Register ``UrlParams`` for SQL: ``SELECT ... FROM clicks, LATERAL url_params(url)``."""
+    from pyspark.sql.functions import udtf
+
+    spark.udtf.register(name, udtf(UrlParams, returnType="pos int, param string, value string"))
+    return name
