@@ -71,3 +71,16 @@ def test_parts_and_named_table(spark, tmp_path):
     assert spark.read.parquet(f"{out}/part=1").count() == 2
     sinks.write_table(df, "landed_rows", path=str(tmp_path / "table"), mode="overwrite")
     assert spark.table("landed_rows").count() == 3
+
+
+def test_kafka_rows_map_to_messages(spark):
+    from tidewater.sources.messages import decode_messages, kafka_rows_to_messages
+    # Made-up rows shaped like the Kafka source's output.
+    rows = spark.createDataFrame(
+        [(b"dev-1", b'{"id": 7, "name": "a", "value": true}', "device-config", 3, 42, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    msg = kafka_rows_to_messages(rows)
+    assert msg.columns == ["topic", "kpartition", "koffset", "msg_key", "value", "msg_time"]
+    decoded = decode_messages(msg).first()
+    assert (decoded.id, decoded.name, decoded.value, decoded.reason) == (7, "a", True, None)
