@@ -85,3 +85,12 @@ def test_sorted_within_partitions(spark, base):
         assert [r.pos for r in rs] == list(range(1, len(rs) + 1))
         keys = [(r.id, r.rowtime is not None, r.rowtime or floor) for r in rs]
         assert keys == sorted(keys)
+
+
+def test_layouts_balance_at_scale(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rng = [r["count"] for r in L.readings_range_layout(spark, base).groupBy("part").count().collect()]
+    assert sum(rng) > 16_000 and max(rng) <= 2 * sum(rng) / 16
+    reb = [r["count"] for r in L.readings_rebalance(spark, base).groupBy("part").count().collect()]
+    mean = sum(reb) / 32
+    assert sum(reb) >= 32_000 and len(reb) == 32 and all(0.9 * mean <= c <= 1.1 * mean for c in reb)
