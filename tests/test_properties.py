@@ -58,3 +58,21 @@ def test_asof_latest_matches_model(spark, left, right, buckets):
     for i, (k, t) in enumerate(left):
         cands = [(t2, ver, v) for k2, t2, ver, v in right if k2 == k and t is not None and t2 <= t]
         assert got[i] == (max(cands)[2] if cands else None)
+
+
+@SETTINGS
+@given(
+    left=st.lists(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 40)), min_size=1, max_size=25),
+    right=st.lists(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 40)), min_size=1, max_size=25),
+    lower=st.integers(-7, 0), upper=st.integers(0, 7),
+)
+def test_interval_join_matches_all_pairs(spark, left, right, lower, upper):
+    from tidewater.operators.joins import interval_join
+    ldf = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(left)], "k string, t long, li long") \
+        .withColumn("ts", F.timestamp_micros("t"))
+    rdf = spark.createDataFrame([(k, t, j) for j, (k, t) in enumerate(right)], "k2 string, t2 long, rj long") \
+        .withColumn("ts2", F.timestamp_micros("t2"))
+    got = sorted((r.li, r.rj) for r in interval_join(ldf, rdf, "k", "k2", "ts", "ts2", lower, upper).collect())
+    want = sorted((i, j) for i, (k, t) in enumerate(left) for j, (k2, t2) in enumerate(right)
+                  if k == k2 and t + lower <= t2 <= t + upper)
+    assert got == want
