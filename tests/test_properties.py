@@ -76,3 +76,22 @@ def test_interval_join_matches_all_pairs(spark, left, right, lower, upper):
     want = sorted((i, j) for i, (k, t) in enumerate(left) for j, (k2, t2) in enumerate(right)
                   if k == k2 and t + lower <= t2 <= t + upper)
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 100), st.one_of(st.none(), st.integers(-5, 5))),
+                     min_size=1, max_size=30),
+       slide=st.sampled_from([2, 5, 10]), per=st.integers(1, 4))
+def test_sliding_panes_match_brute_force(spark, rows, slide, per):
+    from tidewater.operators.windows import sliding_by_panes
+    size = slide * per
+    df = spark.createDataFrame(rows, "k string, t long, v long").withColumn("ts", F.timestamp_micros("t"))
+    out = sliding_by_panes(df, ["k"], "ts", size, slide, {"s": ("sum", F.col("v")), "n": ("count", F.lit(1))})
+    got = sorted((r.k, r.ws, r.s, r.n) for r in out.select("k", F.unix_micros("window_start").alias("ws"), "s", "n").collect())
+    want = {}
+    for k, t, v in rows:
+        last = t - t % slide
+        for start in range(last - size + slide, last + 1, slide):
+            s, n = want.get((k, start), (None, 0))
+            want[(k, start)] = (s if v is None else (v if s is None else s + v), n + 1)
+    assert got == sorted((k, ws, s, n) for (k, ws), (s, n) in want.items())
