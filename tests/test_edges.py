@@ -70,3 +70,11 @@ def test_repeats_count_matches(spark):
     exact = [r for r in runs if len(r.seq) == 4]
     ranged = sum(min(len(r.seq), 4) - 1 for r in runs if len(r.seq) >= 2)
     assert len(exact) == 1 and ranged == 6
+
+
+def test_plain_decimal_has_no_exponent(spark):
+    from tidewater.functions.text import plain_decimal
+    values = [1000.0, 1529.23, -12.5, 1e7, 12345678.5, 0.0001, 0.0]
+    got = [r.t for r in spark.createDataFrame([(v,) for v in values], "v double")
+           .select(plain_decimal(F.col("v")).alias("t")).collect()]
+    assert got == ["1000.0", "1529.23", "-12.5", "10000000.0", "12345678.5", "0.0001", "0.0"]

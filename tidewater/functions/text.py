@@ -35,3 +35,17 @@ def jvm_whitespace_split(line: Column) -> Column:
 def tuple_text(*parts: Column) -> Column:
     """Render values as a tuple line ``(a,b)``."""
     return F.concat(F.lit("("), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit(")"))
+
+
+def plain_decimal(x: Column) -> Column:
+    """A double as decimal text without an exponent, always with a fractional part.
+
+    Values Spark already prints plainly keep their shortest form (1529.23,
+    1000.0, -12.5); very large or very small ones go through a decimal and
+    lose their trailing zeros (1.0E7 becomes 10000000.0).
+    """
+    magnitude = F.abs(x)
+    exponent_form = (magnitude >= 1e7) | ((magnitude < 1e-3) & (x != 0))
+    trimmed = F.regexp_replace(x.cast("decimal(38,10)").cast("string"), "0+$", "")
+    with_digit = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(exponent_form, with_digit).otherwise(x.cast("string"))

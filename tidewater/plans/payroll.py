@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import plain_decimal
 from tidewater.functions.udfs import register_add
 from tidewater.operators.iterate import iterate_bulk, iterate_workset
 from tidewater.operators.joins import asof_latest, join_small
@@ -120,7 +121,7 @@ def salary_window_fold(spark: SparkSession, base: str, seed: str = "seed:") -> D
     last = F.unix_micros(floor_time(F.col("ts"), step))
     starts = F.transform(F.sequence(F.lit(0), F.lit(size // step - 1)),
                          lambda k: F.timestamp_micros(last - k.cast("long") * F.lit(step).cast("long")))
-    fanned = p.select("emp_id", "ts", "pay_id", F.col("salary").cast("string").alias("_txt"),
+    fanned = p.select("emp_id", "ts", "pay_id", plain_decimal(F.col("salary")).alias("_txt"),
                       F.explode(starts).alias("window_start"))
     agg = fanned.groupBy("emp_id", "window_start").agg(
         F.array_sort(F.collect_list(F.struct("ts", "pay_id", "_txt"))).alias("_vals")
