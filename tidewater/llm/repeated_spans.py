@@ -50,7 +50,8 @@ def spans(texts: pa.Array, least_sentences: int, least_words: int) -> tuple[np.n
     """Text, first sentence, sentence after the last, and hash of each span.
 
     From every sentence on, and back from every sentence, the shortest run that
-    has enough sentences and words is a span. Running back as well covers a
+    has enough sentences and words is a span; a sentence of twice the words counts
+    as several. Running back as well covers a
     repeated passage to its last sentence.
     """
     heads, bounds, hashes, _ = sentences(texts)
@@ -61,8 +62,9 @@ def spans(texts: pa.Array, least_sentences: int, least_words: int) -> tuple[np.n
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     low, high = bounds[text], bounds[text + 1]
     at = np.arange(len(heads))
-    ahead = np.maximum(np.searchsorted(edge, edge[at] + least_words), at + least_sentences)
-    back = np.minimum(np.searchsorted(edge, edge[at + 1] - least_words, side="right") - 1, at + 1 - least_sentences)
+    several = np.where(np.diff(edge) >= 2 * least_words, 1, least_sentences)
+    ahead = np.maximum(np.searchsorted(edge, edge[at] + least_words), at + several)
+    back = np.minimum(np.searchsorted(edge, edge[at + 1] - least_words, side="right") - 1, at + 1 - several)
     start = np.concatenate([at[ahead <= high], back[back >= low]])
     stop = np.concatenate([ahead[ahead <= high], at[back >= low] + 1])
     start, stop = np.divmod(np.unique(start * (len(heads) + 1) + stop), len(heads) + 1)
