@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, hyperminhash, language_filters, mixing, repeated_spans
+from tidewater.llm import bpe, hyperminhash, language_filters, mixing, recurrent_lm, repeated_spans
 from tidewater.llm.batches import crc_share
 from tidewater.sources.tables import read_table
 
@@ -55,3 +55,11 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the passages that another document, or the same one, has earlier."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return repeated_spans.remove_repeats(docs).select("doc_id", "n_removed", F.length("text").alias("n_chars"), "text")
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-likelihood of every document by a language model of four fifths of them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = crc_share(F.col("doc_id"), 5) == 1
+    scored = recurrent_lm.score(docs.withColumn("held_out", held_out), docs.where(~held_out))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
