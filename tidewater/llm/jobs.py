@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, hyperminhash, language_filters, mixing, recurrent_lm, repeated_spans
+from tidewater.llm import bpe, hyperminhash, language_filters, mixing, recurrent_lm, repeated_spans, vector_dedup
 from tidewater.llm.batches import crc_share
 from tidewater.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = crc_share(F.col("doc_id"), 5) == 1
     scored = recurrent_lm.score(docs.withColumn("held_out", held_out), docs.where(~held_out))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of all embeddings whose cosine is 0.95 or more."""
+    return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
