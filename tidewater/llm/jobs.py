@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, hyperminhash, language_filters, mixing, recurrent_lm, repeated_spans, vector_dedup
+from tidewater.llm import bpe, hyperminhash, language_filters, mixing, page_text, recurrent_lm, repeated_spans, spot_signatures, vector_dedup
 from tidewater.llm.batches import crc_share
 from tidewater.sources.tables import read_table
 
@@ -68,3 +68,15 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of all embeddings whose cosine is 0.95 or more."""
     return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and their likeness to an edited text and to the next document."""
+    return spot_signatures.compare_with_edits(read_table(spark, base_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, forms, comments and the like."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    texts = page_text.extract(pages, page_text.train()).drop("html")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
