@@ -109,11 +109,19 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_p
     per_run = counts.groupBy("run", "lang").agg(F.sum("texts").alias("texts")).withColumn("share", F.col("texts") / size)
     best = per_run.withColumn("most", F.max("share").over(Window.partitionBy("run")))
     chosen = best.where((F.col("share") >= least_share * F.col("most")) & ((F.col("texts") > 1) | (size < 20)))
+    tally = chosen.groupBy("lang", "texts").agg(F.count("*").alias("runs")).orderBy("lang", F.desc("texts")).collect()
+    least = {}
+    for lang in languages:
+        own = [(r["texts"], r["runs"]) for r in tally if r["lang"] == lang]
+        least[lang] = min((t for (t, _), total in zip(own, np.cumsum([n for _, n in own])) if total <= runs_per_language), default=0)
+    enough = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, least[lang])]), F.col("lang"))
+    number = F.element_at(F.create_map(*[F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)]), F.col("lang"))
+    kept = chosen.where(F.col("texts") >= enough).select(number.alias("number"), "run").toArrow()
     chance = np.zeros(len(languages))
-    for k, lang in enumerate(languages):
-        rows = chosen.where(F.col("lang") == lang).orderBy(F.desc("texts"), "run").limit(runs_per_language).select("run").toPandas()["run"]
+    for k in range(len(languages)):
+        runs = kept.column("run").to_numpy()[kept.column("number").to_numpy() == k].view(np.uint64)
         bit = np.zeros(1 << TABLE_BITS, dtype=bool)
-        for at in _positions(rows.to_numpy(dtype=np.int64).view(np.uint64)):
+        for at in _positions(runs):
             bit[at] = True
         masks[k // 64] |= bit.astype(np.uint64) << np.uint64(k % 64)
         chance[k] = bit.mean() ** PROBES

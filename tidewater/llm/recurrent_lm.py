@@ -69,11 +69,17 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 def frequent_words(counts: DataFrame) -> Counts:
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(COUNTED).toPandas()
-    known = top["count"].head(VOCABULARY)
-    places = np.minimum(np.arange(len(top)), REST)
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    return Counts(top["word"].to_numpy(np.int64)[order], top["count"].to_numpy(np.int64)[order], places[order], tokens, distinct, tokens - int(known.sum()), distinct - len(known))
+    # Words by size of their count, in steps of a tenth or so, tell where the most frequent ones begin.
+    size = F.floor(F.log("count") * 10)
+    steps = sorted(((r["size"], r["words"]) for r in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect()), reverse=True)
+    enough = [s for (s, _), total in zip(steps, np.cumsum([n for _, n in steps])) if total <= COUNTED]
+    top = counts.where(size >= min(enough, default=0)).toArrow()
+    words, times = top.column("word").to_numpy(), top.column("count").to_numpy()
+    order = np.lexsort((words, -times))[:COUNTED]
+    words, times = words[order], times[order]
+    order = np.argsort(words)
+    places = np.minimum(np.arange(len(words)), REST)
+    return Counts(words[order], times[order], places[order], tokens, distinct, tokens - int(times[:VOCABULARY].sum()), distinct - len(words[:VOCABULARY]))
 
 
 def first_weights(counts: Counts) -> Weights:
@@ -230,10 +236,11 @@ def fit(docs: DataFrame, counts: Counts, text_col: str, share: float = 1 / 64) -
                 flat = np.concatenate([x.ravel() for x in train(w, np.concatenate(parts))])
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64))], names=["slot", "value"])
 
-        rows = texts.select("text").repartition(groups).mapInArrow(run, "slot long, value double").groupBy("slot").agg(F.avg("value").alias("value")).toPandas()
-        if rows.empty:
+        rows = texts.select("text").repartition(groups).mapInArrow(run, "slot long, value double").groupBy("slot").agg(F.avg("value").cast("float").alias("value")).toArrow()
+        if not rows.num_rows:
             return start
-        flat = rows.sort_values("slot")["value"].to_numpy(np.float32)
+        flat = np.zeros(rows.num_rows, np.float32)
+        flat[rows.column("slot").to_numpy()] = rows.column("value").to_numpy()
         return Weights(*(flat[a:b].reshape(x.shape) for a, b, x in zip(sizes[:-1], sizes[1:], start)))
 
     weights = learn(chosen.where(F.col("lot") < part / replicas), weights, 1)

@@ -108,18 +108,16 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     width, total = sizes["size"], sizes["count"]
     usable = rows.where(F.size("vector") == width)
     pad = -width % SLICE
-    picked = usable.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < min(1.0, sample / total) * (1 << 30)).select("vector").toPandas()["vector"]
-    picked = picked if len(picked) else usable.select("vector").limit(100).toPandas()["vector"]
-    picked = np.stack(picked).astype(np.float64)
-    picked /= np.sqrt((picked * picked).sum(1))[:, None]
-    index = fit_index(np.pad(picked, ((0, 0), (0, pad))), lists=int(np.clip(np.sqrt(total) / 4, 1, 4096)))
-    shared, reach = spark.sparkContext.broadcast(tuple(index)), float(np.sqrt(max(0.0, 2 - 2 * least)))
-
+    lot = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
+    picked = usable.where(lot < max(1000, sample) / total * (1 << 30)).select("vector").toArrow().column("vector")
     def units(column: pa.Array) -> np.ndarray:
         flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
         x = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), width)
         return np.pad(x / np.sqrt((x * x).sum(1))[:, None], ((0, 0), (0, pad)))
 
+    index = fit_index(units(picked), lists=int(np.clip(np.sqrt(total) / 4, 1, 4096)))
+    shared, reach = spark.sparkContext.broadcast(tuple(index)), float(np.sqrt(max(0.0, 2 - 2 * least)))
+
     def deal(batches):
         own_index = Index(*shared.value)
         for batch in batches:
