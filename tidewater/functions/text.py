@@ -40,12 +40,15 @@ def tuple_text(*parts: Column) -> Column:
 def plain_decimal(x: Column) -> Column:
     """A double as decimal text without an exponent, always with a fractional part.
 
-    Values Spark already prints plainly keep their shortest form (1529.23,
-    1000.0, -12.5); very large or very small ones go through a decimal and
-    lose their trailing zeros (1.0E7 becomes 10000000.0).
+    The digits are those of the shortest text that reads back to the same
+    double; where Spark prints an exponent, the point moves instead (1.0E7
+    becomes 10000000.0, 1.5E-11 becomes 0.000000000015).
     """
-    magnitude = F.abs(x)
-    exponent_form = (magnitude >= 1e7) | ((magnitude < 1e-3) & (x != 0))
-    trimmed = F.regexp_replace(x.cast("decimal(38,10)").cast("string"), "0+$", "")
-    with_digit = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(exponent_form, with_digit).otherwise(x.cast("string"))
+    text = x.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    whole, part = F.regexp_extract(text, r"(\d+)\.", 1), F.regexp_replace(F.regexp_extract(text, r"\.(\d+)", 1), "0+$", "")
+    digits = F.concat(whole, part)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, "0"), F.lit("."), F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))

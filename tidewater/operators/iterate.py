@@ -38,7 +38,7 @@ def iterate_workset(
     ``step(delta, pending) -> (new_delta, new_pending)`` turns the rows that
     changed last round into this round's changes, and shrinks the set of rows
     still waiting. The solution is the union of all deltas. The loop stops
-    when a round changes nothing or after ``max_rounds``. Each delta is
+    when a round changes nothing; if ``max_rounds`` do not get there, it raises an error. Each delta is
     checkpointed (it is small), the waiting set every few rounds.
     Returns (solution, still pending, rounds run).
     """
@@ -55,4 +55,6 @@ def iterate_workset(
         if delta.isEmpty():
             break
         solution = solution.unionByName(delta)
+    else:
+        raise RuntimeError(f"rows still changed after {max_rounds} rounds")
     return solution, pending, rounds

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, as-of (latest value), interval and window joins."""
+"""Joins: as-of (latest value), interval and window joins."""
 
 from __future__ import annotations
 
@@ -8,21 +8,6 @@ from pyspark.sql import functions as F
 from tidewater.operators.scan import Agg, running
 from tidewater.operators.windows import floor_time
 
-# Largest row count of a side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a side that is expected to be small.
-
-    The small side is counted first; it is broadcast only when it has at most
-    ``max_rows`` rows, otherwise the join falls back to a shuffle join (where
-    adaptive execution still splits skewed keys).
-    """
-    if how in ("left", "inner", "left_semi", "left_anti") and small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def asof_latest(
     left: DataFrame,

@@ -154,7 +154,10 @@ def running(
         else:
             w = w.rowsBetween(0 if include_current else 1, Window.unboundedFollowing)
 
-    joined = staged.join(carry, part, "left")
+    # Null keys are a group like any other, so the carry must find them too.
+    carry = carry.withColumnsRenamed({c: f"_scan_key_{c}" for c in part})
+    same = [F.col(c).eqNullSafe(F.col(f"_scan_key_{c}")) for c in part]
+    joined = staged.join(carry, same, "left").drop(*[f"_scan_key_{c}" for c in part])
     inner = [_COMBINE_TOTAL[a.kind](F.col(c)).over(w) for a, c in zip(aggs, tmp_cols)]
     out = joined.select(
         "*",

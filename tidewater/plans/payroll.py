@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import plain_decimal
 from tidewater.functions.udfs import register_add
 from tidewater.operators.iterate import iterate_bulk, iterate_workset
-from tidewater.operators.joins import asof_latest, join_small
+from tidewater.operators.joins import asof_latest
 from tidewater.operators.windows import floor_time, sliding_by_panes, us, utc_day
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
@@ -145,7 +145,7 @@ FROM f GROUP BY emp_id, ws
 
 def payroll_grade_join(spark: SparkSession, base: str) -> DataFrame:
     """Payments joined to their grade: employee, salary and the grade's rate plus one."""
-    j = join_small(_pay(spark, base), _grades(spark, base), "grade", "inner")
+    j = _pay(spark, base).join(_grades(spark, base), "grade", "inner")
     return j.select("pay_id", "emp_id", "salary", "grade", (F.col("rate") + 1).alias("rate_plus_one"))
 
 
@@ -158,7 +158,7 @@ FROM payroll_events p JOIN pay_grades g ON p.grade = g.grade
 def payroll_grade_left_join(spark: SparkSession, base: str) -> DataFrame:
     """Every payment with its grade's rate, or a default rate of 1 when the grade is unknown."""
     g = _grades(spark, base).select("grade", "rate", F.lit(True).alias("_m"))
-    j = join_small(_pay(spark, base), g, "grade", "left")
+    j = _pay(spark, base).join(g, "grade", "left")
     return j.select(
         "pay_id", "emp_id", "grade", "salary",
         F.when(F.col("_m").isNotNull(), F.col("rate")).otherwise(F.lit(1.0)).alias("rate"),
@@ -181,7 +181,7 @@ def grade_payroll_right_join(spark: SparkSession, base: str) -> DataFrame:
     """
     pay = _pay(spark, base)
     grades = _grades(spark, base)
-    pairs = join_small(pay, grades, "grade", "inner").select("grade", "grade_name", "rate", "pay_id", "salary")
+    pairs = pay.join(grades, "grade", "inner").select("grade", "grade_name", "rate", "pay_id", "salary")
     paid = pay.select("grade").distinct()
     unpaid = grades.join(paid, "grade", "left_anti").select(
         "grade", "grade_name", "rate", F.lit(None).cast("long").alias("pay_id"), F.lit(None).cast("double").alias("salary")
@@ -240,10 +240,9 @@ def title_versions(spark: SparkSession, base: str) -> DataFrame:
     """
     v = read_table(spark, base, "staff_versions")
     raw = F.trim(F.col("t_proctime"))
-    ok = raw.rlike("^[0-9]+$")
-    valid = v.where(F.col("t_proctime").isNotNull() & ok).select(
-        "t_id", "t_value", F.timestamp_millis(raw.cast("long")).alias("valid_from")
-    )
+    # Digits beyond the range of timestamps are no time; their version is ignored.
+    millis = F.when(raw.rlike("^[0-9]+$"), raw.try_cast("long"))
+    valid = v.where(millis <= 9_223_372_036_854_775).select("t_id", "t_value", F.timestamp_millis(millis).alias("valid_from"))
     return valid.groupBy("t_id", "valid_from").agg(F.min("t_value").alias("t_value"))
 
 
@@ -291,7 +290,7 @@ def salary_projection_rounds(spark: SparkSession, base: str, rounds: int = 12) -
     pay = _pay(spark, base)
     totals = pay.groupBy("emp_id").agg(F.coalesce(F.sum("salary"), F.lit(0.0)).alias("base"))
     staff = read_table(spark, base, "staff").select(F.col("id").alias("emp_id"), "grade")
-    rates = join_small(staff, _grades(spark, base).select("grade", "rate"), "grade", "left").select("emp_id", "rate")
+    rates = staff.join(_grades(spark, base).select("grade", "rate"), "grade", "left").select("emp_id", "rate")
     table = totals.join(rates, "emp_id", "left").select(
         "emp_id", "base", F.coalesce("rate", F.lit(0.0)).alias("rate")
     ).withColumn("projected", F.col("base"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
 from tidewater.operators.windows import us, utc_day
 from tidewater.sources.tables import READING_IDENTITY, read_table
@@ -84,7 +83,7 @@ def sensor_above_threshold_runs(spark: SparkSession, base: str) -> DataFrame:
         F.col("rowtime").isNotNull() & F.col("var2").isNotNull() & (F.col("var2") != -9999.0)
     ).select(*READING_IDENTITY).distinct()
     sites = read_table(spark, base, "sensor_sites").where(F.col("threshold").isNotNull()).select("id", "threshold")
-    judged = join_small(r, sites, "id", "inner").withColumn("_above", F.col("var2") > F.col("threshold"))
+    judged = r.join(sites, "id", "inner").withColumn("_above", F.col("var2") > F.col("threshold"))
     order = [F.col(c) for c in ("rowtime", "var1", "var2", "var3", "flag")]
     staged = with_buckets(judged, "rowtime")
     prev = running(staged, ["id"], order, "rowtime",
@@ -94,9 +93,11 @@ def sensor_above_threshold_runs(spark: SparkSession, base: str) -> DataFrame:
     runs = running(starts, ["id"], order, "rowtime",
                    [Agg("_run", "max", F.when(F.col("_start"), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])))])
     above = runs.where(F.col("_above")).drop(BUCKET)
-    return above.groupBy("id", F.col("_run.o0").alias("run_start")).agg(
+    # The whole first reading names a run: two runs can start at the same instant.
+    summed = above.groupBy("id", "_run").agg(
         F.max("rowtime").alias("run_end"), F.count(F.lit(1)).alias("readings"), F.max("var2").alias("max_var2")
     )
+    return summed.select("id", F.col("_run.o0").alias("run_start"), "run_end", "readings", "max_var2")
 
 
 SENSOR_ABOVE_THRESHOLD_RUNS_SQL = """

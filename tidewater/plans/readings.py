@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.plans.orders import arrival_desc
 from tidewater.operators.windows import floor_time, session_starts, sliding_by_panes, us, utc_day
 from tidewater.sources.tables import READING_COLUMNS, READING_IDENTITY, read_table
@@ -425,7 +424,7 @@ def sensor_site_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Every reading with its sensor's site fields, and whether var2 is above the threshold."""
     sites = read_table(spark, base, "sensor_sites").select("id", "site", "zone", "kind", "threshold")
     r = _readings(spark, base).select("id", "gateway", "rowtime", "proctime", "var2")
-    joined = join_small(r, sites, "id", "left")
+    joined = r.join(sites, "id", "left")
     return joined.select(
         "id", "gateway", "rowtime", "proctime", "var2", "site", "zone", "kind", "threshold",
         (F.col("var2") > F.col("threshold")).alias("above"),
@@ -443,7 +442,7 @@ def sensor_hourly_report(spark: SparkSession, base: str) -> DataFrame:
     """Hourly per-site report over deduplicated readings."""
     r = _readings(spark, base).where(F.col("rowtime").isNotNull()).select(*READING_IDENTITY).distinct()
     sites = read_table(spark, base, "sensor_sites").select("id", "site", "threshold")
-    j = join_small(r, sites, "id", "inner")
+    j = r.join(sites, "id", "inner")
     valid = F.col("var2").isNotNull() & (F.col("var2") != -9999.0)
     judged = valid & F.col("threshold").isNotNull()
     agg = j.groupBy("site", floor_time(F.col("rowtime"), us(1, "h")).alias("hour_start")).agg(

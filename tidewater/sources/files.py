@@ -8,7 +8,7 @@ rejects DataFrame instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CLICK_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
@@ -18,21 +18,29 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def parse_utc(text: Column, fmt: str) -> Column:
     """Parse a zone-less time as UTC whatever the session time zone; null when it does not parse."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
-# One CSV field: a quoted field (doubled quotes inside) or a run of non-comma characters.
-CSV_FIELD = '"(?:[^"]|"")*"|[^,]*'
+
+
+# One CSV field: quoted with doubled quotes inside, or free of a leading quote.
+# Possessive repeats never step back, so a field of any length needs no stack.
+CSV_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``(file_name, line_no, line)``; line numbers are 1-based per file.
 
-    Files are read whole (``wholetext``) so line numbers are exact; each file
-    is one task, which suits the many small files of a log folder.
+    Files are read in splits, so large ones use many tasks: lines are numbered
+    within each split and continue from the splits before it.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.input_file_name().alias("file_name"), F.col("value")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
     )
-    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    sizes = lines.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("file_name", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("_at"))
+    numbered = lines.withColumn("_k", within).join(before, ["file_name", "_split"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_k")).cast("long").alias("line_no"), "line")
 
 
 def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +71,7 @@ def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into raw fields (quotes still on), or null if the line is not valid CSV."""
-    valid = line.rlike(f"^({CSV_FIELD})(,({CSV_FIELD}))*$")
+    valid = line.rlike(f"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+$")
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"), 1)
     return F.when(valid, fields)
 

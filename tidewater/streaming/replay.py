@@ -1,14 +1,13 @@
-"""Replay a table as an ordered stream of file slices, and run queries over it in increments.
+"""Replay a table as an ordered stream, and run a query over it in increments.
 
 A stored table has no arrival order, but its arrival-time column does. The
-replay cuts that column into quantile ranges and appends one file per range
-to a feed folder, oldest first; a file-source stream with
-``maxFilesPerTrigger=1`` then reads one range per micro-batch, in order.
-Rows with equal arrival time always share a slice.
+replay cuts that column into quantile ranges. Each range is written once, by as
+many tasks as it needs, into the feed folder of a file-source stream, and the
+query then runs to the end of what is there: one range per micro-batch, oldest
+first. Rows with equal arrival time always share a range.
 
-``run_in_increments`` feeds part of the slices, runs the query to the end of
-what is there (``availableNow``), stops it, feeds the rest and restarts the
-same query from its checkpoint: a stop-and-restart on every run.
+The query stops after each range and restarts from its checkpoint for the next,
+so every run exercises recovery. The feed folder goes when the last range is done.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tidewater.operators.scan import with_buckets
 from tidewater.session import run_dir
@@ -32,34 +30,11 @@ class Replay:
     work: str
     feed: str
     checkpoint: str
-    schema: StructType
-    slices: int
 
 
-def stage_slices(df: DataFrame, order_col: str, slices: int, name: str) -> tuple[Replay, str]:
-    """Write ``df`` once, partitioned by arrival slice; returns the replay folders and the staged path."""
-    spark = df.sparkSession
-    work = run_dir(spark, name)
-    staged_path = f"{work}/staged"
-    with_buckets(df, order_col, slices, out=SLICE).write.partitionBy(SLICE).parquet(staged_path)
-    replay = Replay(work, f"{work}/feed", f"{work}/checkpoint", df.schema, slices)
-    return replay, staged_path
-
-
-def feed_slices(spark: SparkSession, staged_path: str, feed: str, slice_ids: list[int]) -> None:
-    """Append the given slices to the feed folder, one file each, in order."""
-    staged = spark.read.parquet(staged_path)
-    for k in slice_ids:
-        part = staged.where(F.col(SLICE) == k).drop(SLICE)
-        part.coalesce(1).write.mode("append").parquet(feed)
-
-
-def present_slices(spark: SparkSession, staged_path: str) -> list[int]:
-    return sorted(r[0] for r in spark.read.parquet(staged_path).select(SLICE).distinct().collect())
-
-
-def open_stream(spark: SparkSession, replay: Replay) -> DataFrame:
-    return spark.readStream.schema(replay.schema).option("maxFilesPerTrigger", 1).parquet(replay.feed)
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_in_increments(
@@ -71,20 +46,17 @@ def run_in_increments(
 ) -> Replay:
     """Replay ``df`` in arrival order through the streaming query built by ``start(stream, checkpoint)``.
 
-    The query runs over the first half of the slices, stops, and is restarted
-    from its checkpoint over the rest. ``start`` must use
-    ``trigger(availableNow=True)``.
+    ``start`` must use ``trigger(availableNow=True)``.
     """
     spark = df.sparkSession
-    replay, staged = stage_slices(df, order_col, slices, name)
-    ids = present_slices(spark, staged)
-    half = max(1, len(ids) // 2)
-    for phase in (ids[:half], ids[half:]):
-        if not phase:
-            continue
-        feed_slices(spark, staged, replay.feed, phase)
-        query = start(open_stream(spark, replay), replay.checkpoint)
+    work = run_dir(spark, name)
+    replay = Replay(work, f"{work}/feed", f"{work}/checkpoint")
+    sliced = with_buckets(df, order_col, slices, out=SLICE)
+    for k in range(slices):
+        sliced.where(F.col(SLICE) == k).drop(SLICE).write.mode("append").parquet(replay.feed)
+        query = start(spark.readStream.schema(df.schema).parquet(replay.feed), replay.checkpoint)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    _delete(spark, replay.feed)
     return replay
