@@ -32,7 +32,7 @@ def with_columns(df: DataFrame, inputs: list[str], new: dict[str, str], compute:
     return df.mapInArrow(run, StructType([*df.select(kept).schema.fields, *fields]))
 
 
-def row_slices(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[slice]:
+def row_slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[slice]:
     """Cut a column of texts into runs of rows of about ``most_bytes``; a longer text has a run of its own."""
     sizes = pc.binary_length(column.fill_null("")).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes + 16)

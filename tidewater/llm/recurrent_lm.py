@@ -169,16 +169,20 @@ def _gradients(w: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarr
 
 
 def train(w: Weights, stream: np.ndarray, rate: float = 0.004) -> Weights:
-    """Train on a stream of texts, each from ``START`` to its end, cut into parallel lanes (Adam)."""
-    long = (len(stream) - 1) // LANES
+    """Train on a stream of texts, each from ``START`` to its end, cut into parallel lanes (Adam).
+
+    Short streams get fewer lanes and up to four passes, so that they too make for enough steps.
+    """
+    lanes = min(LANES, max(4, len(stream) // (256 * WINDOW)))
+    long = len(stream) // lanes
     if long < 2:
         return w
-    ids = stream[: long * LANES].reshape(LANES, long).T
+    ids = stream[: long * lanes].reshape(lanes, long).T
     values = [x.copy() for x in w]
     mean, power = [np.zeros_like(x) for x in w], [np.zeros_like(x) for x in w]
-    state = np.zeros((LANES, HIDDEN), np.float32)
-    turns = range(0, long - 1, WINDOW)
+    turns = list(range(0, long - 1, WINDOW)) * min(4, max(1, REPLICA_TOKENS // len(stream)))
     for turn, at in enumerate(turns, 1):
+        state = np.zeros((lanes, HIDDEN), np.float32) if at == 0 else state
         stop = min(at + WINDOW, long - 1)
         state, grads = _gradients(Weights(*values), state, ids[at:stop], ids[at + 1 : stop + 1])
         pace = rate * (1 - 0.9 * turn / len(turns)) * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
@@ -289,7 +293,7 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataF
     def run(texts: pa.Array) -> list[pa.Array]:
         w, own = Weights(*shared.value[0]), Counts(*shared.value[1])
         parts = []
-        for s in row_slices(texts, 1 << 25):
+        for s in row_slices(texts, 1 << 24):
             hashes, bounds = _with_ends(texts[s])
             ids, at = _places(own, hashes)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
