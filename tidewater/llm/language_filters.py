@@ -95,7 +95,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_p
     def count(batches):
         for batch in batches:
             column, langs = batch.column("text"), np.array(batch.column("lang").to_pylist(), dtype=object)
-            for s in row_slices(column):
+            for s in row_slices(column, 1 << 18):
                 hashes, bounds, _ = letter_runs(column[s].to_pylist())
                 each = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
                 for lang in set(langs[s]):
@@ -159,7 +159,7 @@ def identify(docs: DataFrame, filters: Filters, text_col: str = "text") -> DataF
 
     def run(texts: pa.Array) -> list[pa.Array]:
         own = Filters(*shared.value)
-        parts = [judge(own, [t or "" for t in texts[s].to_pylist()]) for s in row_slices(texts, 1 << 20)]
+        parts = [judge(own, [t or "" for t in texts[s].to_pylist()]) for s in row_slices(texts, 1 << 18)]
         return [pa.array([x for names, _ in parts for x in names], pa.string()), pa.array(np.concatenate([s for _, s in parts]))]
 
     return with_columns(docs, [text_col], {"lang_pred": "string", "score": "double"}, run)

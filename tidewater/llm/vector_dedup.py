@@ -21,7 +21,7 @@ from tidewater.session import shared_dir
 
 SLICE = 4
 CODES = 256
-BLOCK = 512
+MEMBERS, QUERIES = 1024, 4096  # the most that a task compares at a time
 
 
 class Index(NamedTuple):
@@ -76,11 +76,11 @@ def place(index: Index, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.nda
 def links_within(index: Index, centre: int, queries: np.ndarray, members: np.ndarray, codes: np.ndarray, errors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, member) of unit vectors whose cosine is ``least`` or more."""
     rest = queries - index.centres[centre]
-    far = np.zeros((len(queries), len(members)), np.float32)
-    for k, words in enumerate(index.codes):
-        far += _square_distances(rest[:, SLICE * k : SLICE * k + SLICE], words).astype(np.float32)[:, codes[:, k]]
+    far = np.zeros((len(members), len(queries)), np.float32)
+    for k, words in enumerate(index.codes):  # a row for each code, so that looking one up copies a whole row
+        far += _square_distances(words, rest[:, SLICE * k : SLICE * k + SLICE]).astype(np.float32)[codes[:, k]]
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + errors + 1e-3
-    q, m = np.nonzero(far <= (reach * reach)[None, :])
+    m, q = np.nonzero(far <= (reach * reach).astype(np.float32)[:, None])
     near = np.concatenate([np.einsum("ij,ij->i", queries[a], members[b]) >= least for a, b in zip(np.array_split(q, len(q) // 65536 + 1), np.array_split(m, len(q) // 65536 + 1))])
     return q[near], m[near]
 
@@ -131,8 +131,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     dealt = usable.select("node", "vector").mapInArrow(deal, "node long, list long, home boolean, codes binary, error double")
     dealt = dealt.checkpoint()
-    parts = lambda count: F.greatest(F.lit(1), F.ceil(count / F.lit(BLOCK))).cast("long")
-    sizes = dealt.groupBy("list").agg(parts(F.count_if("home")).alias("member_parts"), parts(F.count("*")).alias("query_parts"))
+    parts = lambda count, most: F.greatest(F.lit(1), F.ceil(count / F.lit(most))).cast("long")
+    sizes = dealt.groupBy("list").agg(parts(F.count_if("home"), MEMBERS).alias("member_parts"), parts(F.count("*"), QUERIES).alias("query_parts"))
     lot, each = F.xxhash64("node", F.lit(3)), lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     sized = dealt.join(sizes, "list")
     as_query = sized.select("node", "list", F.lit(False).alias("member"), F.pmod(lot, "query_parts").alias("q"), each("member_parts").alias("m"), F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))
