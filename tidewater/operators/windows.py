@@ -5,10 +5,11 @@ Time windows are ``[start, end)`` and aligned to the Unix epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
+from tidewater.operators.scan import BUCKET, with_buckets
+from tidewater.session import shared_dir
 
 MICROS = {"ms": 1_000, "s": 1_000_000, "min": 60_000_000, "h": 3_600_000_000}
 
@@ -69,6 +70,38 @@ def sliding_by_panes(
     )
 
 
+def _within_ranges(df: DataFrame, keys: list[str], ts: str, gap_us: Column, n_buckets: int | None) -> DataFrame:
+    """Add each row's time range, ``_span_end`` and ``_local``: its session's start (micros) as seen inside the range."""
+    micros = F.unix_micros(F.col(ts))
+    staged = with_buckets(df.withColumn("_span_end", micros + gap_us), ts, n_buckets).withColumn("_t", micros)
+    by_time = Window.partitionBy(*keys, BUCKET).orderBy("_t")
+    reach = F.max("_span_end").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("_reach").isNull() | (F.col("_t") > F.col("_reach")), F.col("_t"))
+    local = F.max(starts).over(by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return staged.withColumn("_reach", reach).withColumn("_local", local).drop("_t", "_reach")
+
+
+def _across_ranges(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Turn ``_local`` starts into session starts: a session that an earlier range reaches into began there.
+
+    One row per key and range says how far earlier ranges reach and where their
+    last session began; local starts at or before that reach belong to it.
+    """
+    own = [*keys, BUCKET]
+    totals = rows.groupBy(*own).agg(F.max("_span_end").alias("_end"), F.max("_local").alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.withColumn("_carried", F.max("_end").over(earlier))
+    began = F.when(F.col("_carried").isNull() | (F.col("_last") > F.col("_carried")), F.col("_last"))
+    carry = carry.withColumn("_open", F.max(began).over(earlier)).select(
+        *[F.col(c).alias(f"_carry_{c}") for c in own], "_carried", "_open"
+    )
+    joined = rows.join(carry, [F.col(c).eqNullSafe(F.col(f"_carry_{c}")) for c in own], "left")
+    start = F.when(F.col("_carried").isNull() | (F.col("_local") > F.col("_carried")), F.col("_local")).otherwise(F.col("_open"))
+    return joined.withColumn(out, F.timestamp_micros(start)).drop(
+        *[f"_carry_{c}" for c in own], "_carried", "_open", "_local", BUCKET
+    )
+
+
 def session_starts(
     df: DataFrame,
     keys: list[str],
@@ -81,32 +114,36 @@ def session_starts(
 
     A row spans ``[ts, ts + gap)`` (the gap may differ per row). Per key,
     spans that overlap or touch form one session, so with a fixed gap two
-    rows exactly one gap apart still share a session. The work is two ordered
-    scans that split hot keys over time ranges; no key is gathered in one
-    task. Also adds ``_span_end`` (micros) for computing the session end.
+    rows exactly one gap apart still share a session. Sessions form inside
+    time ranges first, so no key is gathered in one task. Also adds
+    ``_span_end`` (micros) for computing the session end. ``sessions`` is
+    cheaper where only totals per session are needed.
     """
-    staged = with_buckets(df.withColumn("_span_end", F.unix_micros(F.col(ts)) + gap_us), ts, n_buckets)
-    order = [F.col(ts)]
-    first = running(
-        staged,
-        keys,
-        order,
-        ts,
-        [Agg("_reach", "max", F.col("_span_end"))],
-        include_current=False,
-        peers_col=ts,
-        n_buckets=n_buckets,
-    )
-    flagged = first.withColumn(
-        "_is_start", F.col("_reach").isNull() | (F.unix_micros(F.col(ts)) > F.col("_reach"))
-    )
-    second = running(
-        flagged,
-        keys,
-        order,
-        ts,
-        [Agg(out, "max", F.when(F.col("_is_start"), F.col(ts)))],
-        peers_col=ts,
-        n_buckets=n_buckets,
+    return _across_ranges(_within_ranges(df, keys, ts, gap_us, n_buckets), keys, out)
+
+
+def sessions(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    gap_us: Column,
+    aggs: dict[str, tuple[str, Column]],
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """One row per session: keys, session_start, session_end and the aggregates.
+
+    Sessions are those of ``session_starts``; ``aggs`` maps an output name to
+    (kind, value) with kind sum, count, min or max. Rows are reduced to
+    sessions within their time range, written to the shared folder, and only
+    these are joined up across ranges.
+    """
+    first = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+    second = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    shared_dir(df.sparkSession)
+    local = _within_ranges(df, keys, ts, gap_us, n_buckets).groupBy(*keys, BUCKET, "_local").agg(
+        F.max("_span_end").alias("_span_end"), *[first[kind](value).alias(name) for name, (kind, value) in aggs.items()]
+    ).checkpoint()
+    return _across_ranges(local, keys, "session_start").groupBy(*keys, "session_start").agg(
+        F.timestamp_micros(F.max("_span_end")).alias("session_end"),
+        *[second[kind](F.col(name)).alias(name) for name, (kind, _) in aggs.items()],
     )
-    return second.drop("_reach", "_is_start", BUCKET)

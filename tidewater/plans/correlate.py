@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import asof_latest, interval_join, window_pairs_sliding, window_pairs_tumbling
 from tidewater.operators.windows import session_starts, us
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 READING_SIDE = ["id", "rowtime", "proctime", "gateway", "var1"]
@@ -79,7 +80,9 @@ def reading_event_session_join(spark: SparkSession, base: str, gap_us: int = us(
     times = r.select("id", F.col("rowtime").alias("t")).unionByName(
         e.select(F.col("device_id").alias("id"), F.col("event_ts").alias("t"))
     ).distinct()
-    labelled = session_starts(times, ["id"], "t", F.lit(gap_us).cast("long"))
+    # Both are read several times below, so they are written once to the shared folder.
+    shared_dir(spark)
+    labelled = session_starts(times.checkpoint(), ["id"], "t", F.lit(gap_us).cast("long")).checkpoint()
     sessions = labelled.groupBy("id", "session_start").agg(F.timestamp_micros(F.max("_span_end")).alias("session_end"))
     # Each time belongs to exactly one session; attach it to each reading and event, then pair by session.
     point = labelled.select("id", "t", "session_start")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.plans.orders import arrival_desc
-from tidewater.operators.windows import floor_time, session_starts, sliding_by_panes, us, utc_day
+from tidewater.operators.windows import floor_time, sessions, sliding_by_panes, us, utc_day
 from tidewater.sources.tables import READING_COLUMNS, READING_IDENTITY, read_table
 
 
@@ -345,19 +345,11 @@ SELECT id, window_start, count(*) AS kept, CAST(sum(var1) AS BIGINT) AS var1_sum
 
 # --- sessions ---------------------------------------------------------------
 
-def _fixed_gap_sessions(r: DataFrame, gap: int, extra_aggs: list) -> DataFrame:
-    labelled = session_starts(r, ["id"], "rowtime", F.lit(gap).cast("long"))
-    return labelled.groupBy("id", "session_start").agg(
-        F.timestamp_micros(F.max(F.unix_micros("rowtime")) + F.lit(gap).cast("long")).alias("session_end"),
-        F.count(F.lit(1)).alias("n"),
-        *extra_aggs,
-    )
-
-
 def sensor_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, sessions of activity separated by gaps longer than 30 s."""
     r = _readings(spark, base).where(F.col("rowtime").isNotNull())
-    return _fixed_gap_sessions(r, us(30, "s"), [F.sum("var1").alias("var1_sum")])
+    gap = F.lit(us(30, "s")).cast("long")
+    return sessions(r, ["id"], "rowtime", gap, {"n": ("count", F.lit(1)), "var1_sum": ("sum", F.col("var1"))})
 
 
 def _gap_sessions_sql(gap_us: int, extra: str) -> str:
@@ -382,7 +374,7 @@ def dual_gap_sessions(spark: SparkSession, base: str) -> DataFrame:
     r = _readings(spark, base).where(F.col("rowtime").isNotNull()).select("id", "rowtime")
     parts = []
     for gap_ms in (100, 10):
-        s = _fixed_gap_sessions(r, us(gap_ms, "ms"), [])
+        s = sessions(r, ["id"], "rowtime", F.lit(us(gap_ms, "ms")).cast("long"), {"n": ("count", F.lit(1))})
         parts.append(s.select(F.lit(gap_ms).cast("long").alias("gap_ms"), "id", "session_start", "session_end", "n"))
     return parts[0].unionByName(parts[1])
 
@@ -397,12 +389,9 @@ def sensor_dynamic_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, sessions where each row sets its own gap: 5 s after a marker row, 1 s otherwise."""
     r = _readings(spark, base).where(F.col("rowtime").isNotNull())
     gap = F.when(F.col("flag") == 0, F.lit(us(5, "s")).cast("long")).otherwise(F.lit(us(1, "s")).cast("long"))
-    labelled = session_starts(r, ["id"], "rowtime", gap)
-    return labelled.groupBy("id", "session_start").agg(
-        F.timestamp_micros(F.max("_span_end")).alias("session_end"),
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("flag") == 0, F.lit(1))).alias("markers"),
-    )
+    return sessions(r, ["id"], "rowtime", gap, {
+        "n": ("count", F.lit(1)), "markers": ("count", F.when(F.col("flag") == 0, F.lit(1))),
+    })
 
 
 SENSOR_DYNAMIC_SESSIONS_SQL = """
