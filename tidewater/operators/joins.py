@@ -9,6 +9,13 @@ from tidewater.operators.scan import Agg, running
 from tidewater.operators.windows import floor_time
 
 
+def attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``, where null equals null; the keys stay once."""
+    other = {k: f"_right_{k}" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(o)) for k, o in other.items()]
+    return left.join(right.withColumnsRenamed(other), same, "left").drop(*other.values())
+
+
 def asof_latest(
     left: DataFrame,
     right: DataFrame,

@@ -65,9 +65,9 @@ def with_successors(numbered: DataFrame, ahead: int, fields: list[str]) -> DataF
 
 # --- sequences with strict and relaxed contiguity ---------------------------
 
-def temperature_alerts(spark: SparkSession, base: str) -> DataFrame:
+def match_alerts(events: DataFrame) -> DataFrame:
     """A temperature event, directly followed by one at 35 or more, later followed by an event named exactly 'end'."""
-    ev = with_buckets(_events(spark, base), "ts")
+    ev = with_buckets(events, "ts")
     ev = next_event(ev, "_next_end", [], F.col("name") == "end")
     ev = next_event(ev, "_next", ["event_id", "ts", "type", "temp", "_next_end"])
     mid = F.col("_next")
@@ -83,6 +83,10 @@ def temperature_alerts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def temperature_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return match_alerts(_events(spark, base))
+
+
 def temperature_alert_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Temperature alert matches (``sinks.write_table`` lands them as an alerts table)."""
     return temperature_alerts(spark, base)
