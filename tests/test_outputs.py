@@ -51,6 +51,7 @@ def test_landing_jobs(spark, base, tmp_path):
     assert tokens["values"] > 0 and tokens["rejected"] > 0
     X.land_alerts(spark, base, "alerts", str(tmp_path / "alerts"))
     assert_same_rows(rows_of_spark(spark.table("alerts")), rows_of_spark(patterns.temperature_alert_patterns(spark, base)))
-    X.export_user_clicks_csv(spark, base, str(tmp_path / "clicks"))
+    X.export_user_clicks_csv(spark, base, str(tmp_path / "clicks"), str(tmp_path / "rejects"))
+    assert spark.read.parquet(str(tmp_path / "rejects")).columns == ["file_name", "line_no", "line"]
     back = spark.read.schema("user string, cTime timestamp, url string").csv(str(tmp_path / "clicks"))
     assert back.where(F.col("user") != "Marisol").count() == 0 and back.count() > 0

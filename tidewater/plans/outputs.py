@@ -49,9 +49,10 @@ def export_sensor_clustered(spark: SparkSession, base: str, path: str) -> None:
     sinks.write_per_partition(layouts.readings_sorted_within_partitions(spark, base), path)
 
 
-def export_user_clicks_csv(spark: SparkSession, base: str, path: str, user: str = "Marisol") -> None:
-    """One user's clicks as ','-delimited CSV through a registered table sink."""
+def export_user_clicks_csv(spark: SparkSession, base: str, path: str, rejects_path: str, user: str = "Marisol") -> None:
+    """One user's clicks as ','-delimited CSV through a registered table sink, and all lines that do not parse."""
     sinks.write_clicks_csv(spark, clicks.click_filter_to_csv(spark, base, user), path)
+    clicks.clicks_and_rejects(spark, base)[1].write.mode("overwrite").parquet(rejects_path)
 
 
 def land_export_csv(spark: SparkSession, base: str, path: str) -> dict[str, int]:

@@ -31,10 +31,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Files are read in splits, so large ones use many tasks: lines are numbered
     within each split and continue from the splits before it.
     """
-    lines = spark.read.text(path).select(
+    return number_lines(spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"),
-    )
+        F.col("value").alias("line"),
+    ))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file from 1; ``lines`` holds ``file_name, _split, line`` as a text source gives them."""
+    lines = lines.withColumn("_at", F.monotonically_increasing_id())
     sizes = lines.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("file_name", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
