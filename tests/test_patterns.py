@@ -67,8 +67,7 @@ def test_optional_stage_matches_brute_force(spark, base):
             if end is None:
                 continue
             mids = [x[1] for x in evs[i + 1:end] if _hot(x)]
-            if len(mids) == 0 or 2 <= len(mids) <= 4:
-                expected.append((d, e[1], evs[end][1], tuple(mids)))
+            expected.append((d, e[1], evs[end][1], tuple(mids[:4]) if len(mids) >= 2 else ()))
     got = rows_of_spark(P.cep_optional_stage(spark, base))
     assert_same_rows(got, expected, what="cep_optional_stage")
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join
-from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
+from tidewater.operators.scan import Agg, running, with_buckets
 from tidewater.operators.windows import us
+from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
 
 KEY = ["device_id"]
@@ -41,6 +42,12 @@ def next_event(df: DataFrame, name: str, fields: list[str], where: Column | None
     return running(df, KEY, _order(), "ts", [Agg(name, "min", value)], frame="following", include_current=False)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder once, for scans that would otherwise each compute it again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def number_events(df: DataFrame, name: str = "n") -> DataFrame:
     """1-based position of each event within its device, in (ts, event_id) order."""
     return running(df, KEY, _order(), "ts", [Agg(name, "count", F.lit(1))])
@@ -67,8 +74,8 @@ def with_successors(numbered: DataFrame, ahead: int, fields: list[str]) -> DataF
 
 def match_alerts(events: DataFrame) -> DataFrame:
     """A temperature event, directly followed by one at 35 or more, later followed by an event named exactly 'end'."""
-    ev = with_buckets(events, "ts")
-    ev = next_event(ev, "_next_end", [], F.col("name") == "end")
+    ev = with_buckets(events.select("device_id", "event_id", "ts", "type", "name", "temp"), "ts")
+    ev = written(next_event(ev, "_next_end", [], F.col("name") == "end"))
     ev = next_event(ev, "_next", ["event_id", "ts", "type", "temp", "_next_end"])
     mid = F.col("_next")
     start = ev.where(
@@ -106,7 +113,7 @@ WHERE a.type = 'temperature' AND b.type = 'temperature' AND b.temp >= 35
 def alert_topic_publish(spark: SparkSession, base: str) -> DataFrame:
     """Alert matches as keyed text messages: key = device, value = 'start_id,middle_id,end_id'.
 
-    ``sinks.publish_topic`` sends them to a message topic.
+    ``outputs.publish_alerts`` sends them to a message topic.
     """
     a = temperature_alerts(spark, base)
     value = F.concat_ws(",", *[F.col(c).cast("string") for c in ("start_id", "middle_id", "end_id")])
@@ -181,21 +188,30 @@ FROM s, range(2, 5) t(l) WHERE len(ids) >= l
 
 
 def cep_greedy_loop(spark: SparkSession, base: str, low: int = 2, high: int = 4) -> DataFrame:
-    """Runs of ``low`` to ``high`` hot events taken greedily: from each hot event, the longest run it can take.
+    """A greedy loop of ``low`` to ``high`` hot events, then any temperature event.
 
-    A greedy loop keeps taking hot events even when a following stage could
-    also take them, so each starting event yields one match of length
-    min(high, hot events left), if at least ``low``.
+    The last stage could take a hot event too, but the loop comes first: from
+    each hot event it takes as many of the following hot events as it may. The
+    next temperature event of the device ends the match; without one there is
+    none. Other events are skipped.
     """
-    runs = _hot_runs(spark, base, high - 1).where(F.size("seq") >= low)
+    temperatures = _events(spark, base).where(F.col("type") == "temperature").select("device_id", "event_id", "ts", "type", "temp")
+    followed = written(next_event(with_buckets(temperatures, "ts"), "_after", ["event_id"]).where(is_hot()))
+    hot = number_events(followed.withColumn("next_id", F.col("_after.event_id")))
+    runs = with_successors(hot, high - 1, ["event_id", "next_id"]).where(F.size("seq") >= low)
     ids = F.transform("seq", lambda x: x["event_id"])
-    return runs.select("device_id", ids[0].alias("first_id"), F.size("seq").cast("int").alias("len"), ids.alias("ids"))
+    found = runs.select("device_id", ids[0].alias("first_id"), F.size("seq").cast("int").alias("len"), ids.alias("ids"),
+                        F.element_at("seq", -1)["next_id"].alias("next_id"))
+    return found.where("next_id is not null")
 
 
 CEP_GREEDY_LOOP_SQL = _HOT_SQL + """,
+t AS (SELECT device_id, event_id, lead(event_id) OVER (PARTITION BY device_id ORDER BY ts, event_id) AS next_id
+      FROM pattern_events WHERE type = 'temperature'),
 s AS (SELECT a.device_id, a.n, list(b.event_id ORDER BY b.n) AS ids
       FROM h a JOIN h b ON b.device_id = a.device_id AND b.n BETWEEN a.n AND a.n + 3 GROUP BY a.device_id, a.n)
-SELECT device_id, ids[1] AS first_id, CAST(len(ids) AS INTEGER) AS len, ids FROM s WHERE len(ids) >= 2
+SELECT s.device_id, ids[1] AS first_id, CAST(len(ids) AS INTEGER) AS len, ids, next_id
+FROM s JOIN t ON t.device_id = s.device_id AND t.event_id = ids[-1] WHERE len(ids) >= 2 AND next_id IS NOT NULL
 """
 
 
@@ -266,34 +282,24 @@ def cep_price_below_mean(spark: SparkSession, base: str, within_us: int = us(10,
 
 
 def cep_optional_stage(spark: SparkSession, base: str, low: int = 2, high: int = 4) -> DataFrame:
-    """A 'start' event, then an optional run of ``low``..``high`` hot events, then an 'end' event.
+    """A 'start' event, then an optional run of ``low`` to ``high`` hot events, then an 'end' event.
 
-    For each 'start', the hot events between it and the first later 'end'
-    form the optional middle stage: the match holds when there are none (the
-    stage is skipped) or between ``low`` and ``high`` of them. Output: device,
-    start and end ids, and the middle ids (empty when skipped).
+    Each 'start' matches with the first 'end' after it. The hot events between
+    them form the middle stage, the first ``high`` of them at most; fewer than
+    ``low`` are skipped like any other event, and the stage is absent. Returns
+    the device, the ids of start and end, and the middle ids (empty if absent).
     """
-    ev = with_buckets(_events(spark, base), "ts")
-    ev = next_event(ev, "_next_end", [], F.col("name") == "end")
-    numbered = running(ev, KEY, _order(), "ts", [Agg("_hot_before", "count", F.when(is_hot(), F.lit(1)))])
-    starts = numbered.where((F.col("name") == "start") & F.col("_next_end").isNotNull()).drop(BUCKET)
-    ends = numbered.where(F.col("name") == "end").select(
-        "device_id", F.col("event_id").alias("end_id"),
-        (F.col("_hot_before") - F.when(is_hot(), 1).otherwise(0)).alias("_hot_at_end"),
-    )
-    j = starts.join(ends, (starts["device_id"] == ends["device_id"]) & (F.col("_next_end._o_id") == F.col("end_id")))
-    hot_between = F.col("_hot_at_end") - F.col("_hot_before")
-    matched = j.where((hot_between == 0) | ((hot_between >= low) & (hot_between <= high)))
-    # The middle ids are hot events number _hot_before + 1 .. _hot_at_end of the device (at most ``high``).
-    positions = F.when(hot_between > 0, F.sequence(F.col("_hot_before") + 1, F.col("_hot_at_end")))
-    members = matched.select(
-        starts["device_id"], F.col("event_id").alias("start_id"), "end_id", F.explode_outer(positions).alias("hn")
-    )
-    hot = number_events(_events(spark, base).where(is_hot()).select("device_id", "event_id", "ts"), "hn")
-    withids = members.join(hot.select("device_id", "hn", F.col("event_id").alias("hid")), ["device_id", "hn"], "left")
-    middle = F.array_sort(F.collect_list(F.when(F.col("hid").isNotNull(), F.struct("hn", "hid"))))
-    return withids.groupBy("device_id", "start_id", "end_id").agg(
-        F.transform(middle, lambda x: x["hid"]).alias("middle_ids")
+    events = with_buckets(_events(spark, base).select("device_id", "event_id", "ts", "type", "name", "temp"), "ts")
+    counted = written(running(events, KEY, _order(), "ts", [Agg("hn", "count", F.when(is_hot(), F.lit(1)))]))
+    before = counted.withColumn("hot_before", F.col("hn") - F.when(is_hot(), 1).otherwise(0))
+    starts = next_event(before, "_end", ["event_id", "hot_before"], F.col("name") == "end").where((F.col("name") == "start") & F.col("_end").isNotNull())
+    between = F.col("_end.hot_before") - F.col("hn")
+    places = F.when(between >= low, F.sequence(F.col("hn") + 1, F.col("hn") + F.least(between, F.lit(high))))
+    members = starts.select("device_id", F.col("event_id").alias("start_id"), F.col("_end.event_id").alias("end_id"), F.explode_outer(places).alias("hn"))
+    hot = counted.where(is_hot()).select("device_id", "hn", F.col("event_id").alias("hot_id"))
+    middle = F.array_sort(F.collect_list(F.when(F.col("hot_id").isNotNull(), F.struct("hn", "hot_id"))))
+    return members.join(hot, ["device_id", "hn"], "left").groupBy("device_id", "start_id", "end_id").agg(
+        F.transform(middle, lambda x: x["hot_id"]).alias("middle_ids")
     )
 
 
