@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, rows_of_spark
 from tidewater.plans import outputs as X
+from tidewater.sources import sinks
 from tidewater.plans import layouts, patterns, readings, text
+from tidewater.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,14 @@ def test_landing_jobs(spark, base, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejects")).columns == ["file_name", "line_no", "line"]
     back = spark.read.schema("user string, cTime timestamp, url string").csv(str(tmp_path / "clicks"))
     assert back.where(F.col("user") != "Marisol").count() == 0 and back.count() > 0
+
+
+def test_alerts_sent_before_a_stop_are_not_sent_again(spark, base, tmp_path):
+    topic = str(tmp_path / "topic")  # a folder that stands in for the topic
+    alerts = patterns.alert_topic_publish(spark, base)
+    ordered = sorted(rows_of_spark(alerts))
+    spark.createDataFrame(ordered[: len(ordered) // 2], alerts.schema).write.parquet(topic)
+    for _ in range(2):
+        rest = sinks.unpublished(alerts, spark.read.parquet(topic)).collect()
+        spark.createDataFrame(rest, alerts.schema).write.mode("append").parquet(topic)
+    assert sorted(rows_of_spark(spark.read.parquet(topic))) == ordered

@@ -71,3 +71,9 @@ def count_tab_tokens(spark: SparkSession, base: str) -> dict[str, int]:
 def land_alerts(spark: SparkSession, base: str, table: str, path: str) -> None:
     """Temperature alert matches landed as a named table."""
     sinks.write_table(patterns.temperature_alert_patterns(spark, base), table, path=path, mode="overwrite")
+
+
+def publish_alerts(spark: SparkSession, base: str, servers: str, topic: str) -> None:
+    """Publish temperature alerts to a Kafka topic, each once: what the topic holds already is not sent again."""
+    alerts = patterns.alert_topic_publish(spark, base)
+    sinks.publish_topic(sinks.unpublished(alerts, sinks.published_messages(spark, servers, topic)), servers, topic)

@@ -63,6 +63,18 @@ def publish_topic(df: DataFrame, servers: str, topic: str) -> None:
     as_topic_messages(df).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
+def published_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """The keyed text messages that a Kafka topic holds now, as (msg_key, value)."""
+    rows = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load()
+    return rows.select(F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("value"))
+
+
+def unpublished(messages: DataFrame, published: DataFrame) -> DataFrame:
+    """The messages that are not among the published ones, so that a job stopped while sending can run again."""
+    same = messages["msg_key"].eqNullSafe(published["msg_key"]) & messages["value"].eqNullSafe(published["value"])
+    return messages.join(published, same, "left_anti")
+
+
 def write_table(df: DataFrame, name: str, path: str | None = None, mode: str = "append") -> None:
     """Land rows in a named table (at ``path`` when given, else in the session's warehouse)."""
     writer = df.write.mode(mode).format("parquet")
