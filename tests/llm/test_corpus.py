@@ -176,6 +176,18 @@ def test_language_model_scores(spark, docs, none):
     assert recurrent_lm.score(docs, none).count() == len(TEXTS)
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "REPLICA_TOKENS", 512)
+    monkeypatch.setattr(recurrent_lm, "LANES", 1)
+    texts = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(120)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = recurrent_lm.frequent_words(recurrent_lm.count_words(training, "text"))
+    before, after = recurrent_lm.first_weights(counts), recurrent_lm.fit(training, counts, "text")
+    learned = (before.read != after.read).any(axis=1)[: counts.distinct]
+    # All words differ, so only a text that is read changes its words' rows; the very first window has nothing to pass back yet.
+    assert learned.sum() >= counts.distinct - 2 * recurrent_lm.WINDOW
+
+
 def test_near_vectors_match_brute_force(spark):
     dice = np.random.default_rng(0)
     base = dice.standard_normal((300, 30))

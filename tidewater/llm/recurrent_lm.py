@@ -3,13 +3,14 @@
 A gated recurrent unit reads a document word by word. Its output is factored by
 classes: one softmax picks a class of words of similar frequency, another picks
 the word within the class. Words outside the model's vocabulary form a class of
-their own, in which corpus counts give each word its share. Counts cover all
-training texts; the recurrent weights learn by truncated backpropagation from a
-share of them, in replicas whose weights are averaged.
+their own, in which corpus counts give each word its share. Counts and weights
+both come from all training texts: the weights learn by truncated backpropagation,
+in replicas that read texts of their own and whose weights are averaged.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ COUNTED = 1 << 17
 END = -1  # stands for the end of a text among word hashes
 LANES, WINDOW = 64, 24
 REPLICA_TOKENS = 1 << 20
+SLICE = 1 << 12  # weights in a row, where replicas are averaged
 
 
 class Weights(NamedTuple):
@@ -112,24 +114,43 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
-def _by_class(targets: np.ndarray):
-    """Rows of the targets of each class of known words."""
+def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Rows of known words in order of their class, and where each class begins and ends among them."""
     order = np.argsort(targets, kind="stable")
-    cuts = np.searchsorted(targets[order], np.arange(CLASSES + 1) * PER_CLASS)
-    return [(c, order[a:b]) for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    cuts = np.searchsorted(targets[order], np.arange(CLASSES + 1) * PER_CLASS).tolist()
+    return order[: cuts[-1]], [(c, a, b) for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+
+
+def _within_class(w: Weights, states: np.ndarray, classes: np.ndarray, parts: list[tuple[int, int, int]]) -> np.ndarray:
+    """Scores of all words of each row's class; rows are in order of their class."""
+    out = w.word_bias[classes]
+    for c, a, b in parts:
+        out[a:b] += states[a:b] @ w.words[c].T
+    return out
 
 
 def log_chances(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithm of each target's chance; for words outside the vocabulary, of their class."""
     out = _log_softmax(states @ w.classes + w.class_bias)[np.arange(len(targets)), np.minimum(targets // PER_CLASS, CLASSES)]
-    for c, rows in _by_class(targets):
-        inner = _log_softmax(states[rows] @ w.words[c].T + w.word_bias[c])
-        out[rows] += inner[np.arange(len(rows)), targets[rows] - c * PER_CLASS]
+    order, parts = _by_class(targets)
+    classes, places = np.divmod(targets[order], PER_CLASS)
+    out[order] += _log_softmax(_within_class(w, states[order], classes, parts))[np.arange(len(order)), places]
     return out
 
 
-def _gradients(w: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Backpropagate one window of ``ids[time, lane]``; the state before the window is taken as given."""
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """The softmax of each row, in place."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Backpropagate one window of ``ids[time, lane]`` into ``grads``, which are zero before; returns the state after it.
+
+    The state before the window is taken as given.
+    """
     kept, states = [], []
     for now in ids:
         state = state * (now != START)[:, None]
@@ -139,58 +160,83 @@ def _gradients(w: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarr
         state = after
     flat, goal = np.concatenate(states), targets.ravel()
     counted = goal != START
-    chance = np.exp(_log_softmax(flat @ w.classes + w.class_bias))
+    scale = np.float32(1 / max(1, int(counted.sum())))
+    chance = _softmax(flat @ w.classes + w.class_bias)
     chance[np.arange(len(goal)), np.minimum(goal // PER_CLASS, CLASSES)] -= 1
-    chance *= counted[:, None]
-    grads = [np.zeros_like(x) for x in w]
-    grads[2], grads[3] = flat.T @ chance, chance.sum(axis=0)
+    chance *= (counted * scale)[:, None]
+    grads.classes[:], grads.class_bias[:] = flat.T @ chance, chance.sum(axis=0)
     back = chance @ w.classes.T
-    for c, rows in _by_class(goal):
-        inner = np.exp(_log_softmax(flat[rows] @ w.words[c].T + w.word_bias[c]))
-        inner[np.arange(len(rows)), goal[rows] - c * PER_CLASS] -= 1
-        grads[4][c], grads[5][c] = inner.T @ flat[rows], inner.sum(axis=0)
-        back[rows] += inner @ w.words[c]
+    order, parts = _by_class(goal)
+    if parts:
+        classes, places = np.divmod(goal[order], PER_CLASS)
+        seen = flat[order]
+        inner = _softmax(_within_class(w, seen, classes, parts))
+        inner[np.arange(len(order)), places] -= 1
+        inner *= scale
+        grads.word_bias[[c for c, _, _ in parts]] = np.add.reduceat(inner, [a for _, a, _ in parts])
+        up = np.empty_like(seen)
+        for c, a, b in parts:
+            np.matmul(inner[a:b].T, seen[a:b], out=grads.words[c])
+            np.matmul(inner[a:b], w.words[c], out=up[a:b])
+        back[order] += up
     back = back.reshape(*ids.shape, HIDDEN)
-    later, read = np.zeros_like(state), np.zeros((*ids.shape, 3 * HIDDEN), np.float32)
+    later, read, carry = np.zeros_like(state), np.empty((*ids.shape, 3 * HIDDEN), np.float32), np.empty((*ids.shape, 3 * HIDDEN), np.float32)
     for t in range(len(ids) - 1, -1, -1):
         before, reset, keep, new, carried = kept[t]
         up = back[t] + later
         d_new = up * (1 - keep) * (1 - new * new)
-        d_keep = up * (before - new) * keep * (1 - keep)
-        d_reset = d_new * carried * reset * (1 - reset)
-        read[t] = np.concatenate([d_reset, d_keep, d_new], axis=1)
-        inner = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-        grads[1] += before.T @ inner
-        later = (up * keep + inner @ w.carry.T) * (ids[t] != START)[:, None]
+        read[t, :, :HIDDEN] = d_new * carried * reset * (1 - reset)
+        read[t, :, HIDDEN : 2 * HIDDEN] = up * (before - new) * keep * (1 - keep)
+        read[t, :, 2 * HIDDEN :] = d_new
+        carry[t, :, : 2 * HIDDEN] = read[t, :, : 2 * HIDDEN]
+        carry[t, :, 2 * HIDDEN :] = d_new * reset
+        later = (up * keep + carry[t] @ w.carry.T) * (ids[t] != START)[:, None]
+    grads.carry[:] = np.concatenate([k[0] for k in kept]).T @ carry.reshape(-1, 3 * HIDDEN)
     order = np.argsort(ids.ravel(), kind="stable")
     rows, first = np.unique(ids.ravel()[order], return_index=True)
-    grads[0][rows] = np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first)
-    return state, [g / max(1, counted.sum()) for g in grads]
+    grads.read[rows] = np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first)
+    return state
+
+
+def _shaped(flat: np.ndarray, like: Weights) -> Weights:
+    """Views of ``flat`` in the shapes of ``like``."""
+    cuts = np.cumsum([0, *(x.size for x in like)])
+    return Weights(*(flat[a:b].reshape(x.shape) for a, b, x in zip(cuts[:-1], cuts[1:], like)))
 
 
 def train(w: Weights, stream: np.ndarray, rate: float = 0.004) -> Weights:
-    """Train on a stream of texts, each from ``START`` to its end, cut into parallel lanes (Adam).
+    """Train once on each word of a stream of texts, each from ``START`` to its end, cut into parallel lanes (Adam).
 
-    Short streams get fewer lanes and up to four passes, so that they too make for enough steps.
+    Short streams get fewer lanes, so that they too make for as many steps.
     """
-    lanes = min(LANES, max(4, len(stream) // (256 * WINDOW)))
-    long = len(stream) // lanes
-    if long < 2:
-        return w
-    ids = stream[: long * lanes].reshape(lanes, long).T
-    values = [x.copy() for x in w]
-    mean, power = [np.zeros_like(x) for x in w], [np.zeros_like(x) for x in w]
-    turns = list(range(0, long - 1, WINDOW)) * min(4, max(1, REPLICA_TOKENS // len(stream)))
-    for turn, at in enumerate(turns, 1):
-        state = np.zeros((lanes, HIDDEN), np.float32) if at == 0 else state
-        stop = min(at + WINDOW, long - 1)
-        state, grads = _gradients(Weights(*values), state, ids[at:stop], ids[at + 1 : stop + 1])
-        pace = rate * (1 - 0.9 * turn / len(turns)) * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
-        for x, g, m, p in zip(values, grads, mean, power):
-            m += 0.1 * (g - m)
-            p += 0.01 * (g * g - p)
-            x -= pace * m / (np.sqrt(p) + 1e-6)
-    return Weights(*values)
+    lanes = min(LANES, max(1, len(stream) * LANES // REPLICA_TOKENS))
+    stream = np.append(stream, np.full(-len(stream) % lanes, START))
+    ids, targets = (x.reshape(lanes, -1).T for x in (stream, np.append(stream[1:], START)))
+    flat = np.concatenate([x.ravel() for x in w])
+    slope, mean, power, change = (np.zeros_like(flat) for _ in range(4))
+    values, grads = _shaped(flat, w), _shaped(slope, w)
+    # Pieces small enough for the processor's cache.
+    pieces = [tuple(x[a : a + (1 << 14)] for x in (flat, slope, mean, power, change)) for a in range(0, len(flat), 1 << 14)]
+    state, turns = np.zeros((lanes, HIDDEN), np.float32), -(-len(ids) // WINDOW)
+    for turn in range(1, turns + 1):
+        window = slice((turn - 1) * WINDOW, turn * WINDOW)
+        state = _gradients(values, grads, state, ids[window], targets[window])
+        pace = rate * (1 - 0.9 * turn / turns) * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
+        for x, g, m, p, d in pieces:
+            m *= 0.9
+            p *= 0.99
+            np.multiply(g, 0.1, out=d)
+            m += d
+            g *= d
+            g *= 0.1
+            p += g
+            np.sqrt(p, out=d)
+            d += 1e-6
+            np.divide(m, d, out=d)
+            d *= pace
+            x -= d
+            g[:] = 0
+    return values
 
 
 def _places(counts: Counts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,25 +255,23 @@ def _with_ends(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 
-def fit(docs: DataFrame, counts: Counts, text_col: str, share: float = 1 / 64) -> Weights:
-    """Recurrent weights from ``share`` of the texts, but ``REPLICA_TOKENS`` words at least if there are so many.
+def fit(docs: DataFrame, counts: Counts, text_col: str) -> Weights:
+    """Recurrent weights from all texts, each read once.
 
-    One replica learns first. If the share holds more than it reads, further
-    replicas start from its weights, each on texts of its own, and their mean is
-    the result; so the work grows with the corpus and runs in parallel.
+    One replica learns first, from about ``REPLICA_TOKENS`` words. If there are more,
+    further replicas start from its weights, each on as many words of its own, and
+    their mean is the result; so the work grows with the corpus and runs in parallel.
     """
     weights = first_weights(counts)
     if not counts.tokens:
         return weights
     spark = docs.sparkSession
-    part = min(1.0, max(share, REPLICA_TOKENS / counts.tokens))
-    replicas = max(1, round(part * counts.tokens / REPLICA_TOKENS))
+    replicas = max(1, round(counts.tokens / REPLICA_TOKENS))
     lot = F.pmod(F.xxhash64(*docs.columns, F.lit("lot")), F.lit(1 << 30)) / (1 << 30)
-    chosen = docs.select(F.col(text_col).alias("text"), lot.alias("lot")).where(F.col("lot") < part)
+    texts = docs.select(F.col(text_col).alias("text"), lot.alias("lot"))
 
     def learn(texts: DataFrame, start: Weights, groups: int) -> Weights:
         shared = spark.sparkContext.broadcast((tuple(start), tuple(counts)))
-        sizes = np.cumsum([0, *(x.size for x in start)])
 
         def run(batches):
             w, own = Weights(*shared.value[0]), Counts(*shared.value[1])
@@ -238,17 +282,24 @@ def fit(docs: DataFrame, counts: Counts, text_col: str, share: float = 1 / 64) -
                     parts.append(np.insert(_places(own, hashes)[0], bounds[:-1], START))
             if parts:
                 flat = np.concatenate([x.ravel() for x in train(w, np.concatenate(parts))])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64))], names=["slot", "value"])
+                cuts = range(0, len(flat), SLICE)
+                yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.int64()), pa.array([flat[a : a + SLICE].tobytes() for a in cuts])], names=["slot", "weights"])
 
-        rows = texts.select("text").repartition(groups).mapInArrow(run, "slot long, value double").groupBy("slot").agg(F.avg("value").cast("float").alias("value")).toArrow()
-        if not rows.num_rows:
-            return start
-        flat = np.zeros(rows.num_rows, np.float32)
-        flat[rows.column("slot").to_numpy()] = rows.column("value").to_numpy()
-        return Weights(*(flat[a:b].reshape(x.shape) for a, b, x in zip(sizes[:-1], sizes[1:], start)))
-
-    weights = learn(chosen.where(F.col("lot") < part / replicas), weights, 1)
-    return learn(chosen.where(F.col("lot") >= part / replicas), weights, replicas - 1) if replicas > 1 else weights
+        def average(batches):
+            sums, times = {}, Counter()
+            for batch in batches:
+                for slot, part in zip(batch.column("slot").to_pylist(), batch.column("weights").to_pylist()):
+                    sums[slot] = sums.get(slot, 0) + np.frombuffer(part, np.float32).astype(np.float64)
+                    times[slot] += 1
+            if sums:
+                yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([(x / times[slot]).astype(np.float32).tobytes() for slot, x in sums.items()])], names=["slot", "weights"])
+
+        kind = "slot long, weights binary"
+        rows = texts.select("text").repartition(groups).mapInArrow(run, kind).repartition("slot").mapInArrow(average, kind).collect()
+        return _shaped(np.frombuffer(b"".join(r.weights for r in sorted(rows)), np.float32), start) if rows else start
+
+    weights = learn(texts.where(F.col("lot") < 1 / replicas), weights, 1)
+    return learn(texts.where(F.col("lot") >= 1 / replicas), weights, replicas - 1) if replicas > 1 else weights
 
 
 def score_texts(w: Weights, ids: np.ndarray, bounds: np.ndarray, lanes: int = 256, window: int = 64) -> np.ndarray:
