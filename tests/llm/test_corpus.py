@@ -158,6 +158,14 @@ def test_languages_of_held_out_texts(spark, none):
     assert language_filters.identify(none, language_filters.fit(none)).count() == 0
 
 
+def test_repeats_after_a_capitalised_word_go_whole(spark):
+    # Made-up passage, pasted after words without a closing mark.
+    passage = "The " + "old mill by the river grinds no more corn since the " * 2 + "flood. Its wheel " + "stands still in the dry bed " * 2 + "now."
+    rows = [(1, f"Some words of Schung {passage} Then more."), (2, f"Other words by {passage} Then less."), (3, f"Few words of Miller {passage} Then none.")]
+    found = {r.doc_id: r.text for r in repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Other words by Then less.", 3: "Few words of Miller Then none."}
+
+
 def test_language_model_scores(spark, docs, none):
     # Two made-up languages: what a document has said so far tells which words can follow.
     speak = lambda k: " ".join(random.Random(k).choices(WORDS[200 * (k % 2) :][:200], k=150))

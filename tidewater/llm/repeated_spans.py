@@ -20,8 +20,9 @@ from tidewater.session import shared_dir
 # A word that ends in one of these ends its sentence, and so does a line.
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[ord(c) for c in ".!?"]] = True
-# A capital after a word that is not one starts a sentence too: pasted passages
-# often follow words that lack their closing mark. Latin-1 capitals are C3 80-9E.
+# A capital starts a sentence too: pasted passages often follow words that lack
+# their closing mark, and must be cut alike whatever these are. Latin-1 capitals
+# are C3 80-9E.
 CAPITAL = np.zeros(256, dtype=bool)
 CAPITAL[ord("A") : ord("Z") + 1] = True
 
@@ -39,8 +40,7 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     first = np.zeros(n, dtype=bool)
     if n:
         lines = np.concatenate([[0], np.cumsum(data == 0x0A)])
-        capital = _capital(data, words.starts)
-        first[1:] = ENDS[data[words.ends[:-1] - 1]] | (lines[words.starts[1:]] > lines[words.ends[:-1]]) | (capital[1:] & ~capital[:-1])
+        first[1:] = ENDS[data[words.ends[:-1] - 1]] | (lines[words.starts[1:]] > lines[words.ends[:-1]]) | _capital(data, words.starts[1:])
         first[words.bounds[:-1][words.bounds[:-1] < n]] = True
     heads = np.flatnonzero(first)
     return heads, np.searchsorted(heads, words.bounds), words.hashes, words.starts
