@@ -10,11 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, hyperminhash, language_filters, mixing, page_text, recurrent_lm, repeated_spans, spot_signatures, vector_dedup
+from tidewater.llm import bpe, filter_audit, hyperminhash, language_filters, mixing, page_text, recurrent_lm, repeated_spans, sequence_packing, spot_signatures, vector_dedup
 from tidewater.llm.batches import crc_share
 from tidewater.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def mix_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,3 +81,18 @@ def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
     texts = page_text.extract(pages, page_text.train()).drop("html")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the pieces of all documents lie in training sequences of 4,096 tokens.
+
+    Reads the tokenizer file from the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    pieces = sequence_packing.cut_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order they can run in."""
+    return filter_audit.audit(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
