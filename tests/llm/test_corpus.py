@@ -181,7 +181,9 @@ def test_language_model_scores(spark, docs, none):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words), rel_tol=1e-9)
     held_out = [r for r in scored if 100 <= r.doc_id < 500]
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
-    assert recurrent_lm.score(docs, none).count() == len(TEXTS)
+    clashing = docs.withColumn("more", F.lit("own")).withColumn("row_number", F.lit("own"))
+    assert [(r.more, r.row_number) for r in recurrent_lm.score(clashing, none).collect()] == [("own", "own")] * len(TEXTS)
+    assert recurrent_lm.score(none, training).count() == 0
 
 
 def test_language_model_learns_from_every_text(spark, monkeypatch):

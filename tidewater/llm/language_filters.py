@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import row_slices, with_columns
+from tidewater.llm.batches import row_slices
 from tidewater.llm.words import mix64
 
 RUN = 4
@@ -157,9 +157,12 @@ def identify(docs: DataFrame, filters: Filters, text_col: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(filters))
 
-    def run(texts: pa.Array) -> list[pa.Array]:
+    def run(texts: pa.Array) -> pa.Array:
         own = Filters(*shared.value)
         parts = [judge(own, [t or "" for t in texts[s].to_pylist()]) for s in row_slices(texts, 1 << 18)]
-        return [pa.array([x for names, _ in parts for x in names], pa.string()), pa.array(np.concatenate([s for _, s in parts]))]
+        return pa.StructArray.from_arrays([pa.array([x for names, _ in parts for x in names], pa.string()), pa.array(np.concatenate([s for _, s in parts]))], ["lang_pred", "score"])
 
-    return with_columns(docs, [text_col], {"lang_pred": "string", "score": "double"}, run)
+    # Only the texts go to Python and only the verdicts come back.
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    verdict = F.arrow_udf(run, "lang_pred string, score double")(F.col(text_col))
+    return docs.withColumn("lang_pred", verdict).select(*kept, "lang_pred.lang_pred", "lang_pred.score")

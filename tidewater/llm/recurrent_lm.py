@@ -28,7 +28,7 @@ VOCABULARY = CLASSES * PER_CLASS
 REST, START = VOCABULARY, VOCABULARY + 1
 COUNTED = 1 << 17
 END = -1  # stands for the end of a text among word hashes
-LANES, WINDOW = 64, 24
+LANES, WINDOW = 256, 16
 REPLICA_TOKENS = 1 << 20
 SLICE = 1 << 12  # weights in a row, where replicas are averaged
 
@@ -146,10 +146,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Backpropagate one window of ``ids[time, lane]`` into ``grads``, which are zero before; returns the state after it.
+def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Backpropagate one window of ``ids[time, lane]`` into ``grads``, which are zero before.
 
-    The state before the window is taken as given.
+    The state before the window is taken as given. Returns the state after it, the
+    rows of ``read`` that the window used, and their gradients, which are not in ``grads``.
     """
     kept, states = [], []
     for now in ids:
@@ -180,22 +181,24 @@ def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, t
             np.matmul(inner[a:b], w.words[c], out=up[a:b])
         back[order] += up
     back = back.reshape(*ids.shape, HIDDEN)
-    later, read, carry = np.zeros_like(state), np.empty((*ids.shape, 3 * HIDDEN), np.float32), np.empty((*ids.shape, 3 * HIDDEN), np.float32)
+    before, reset, keep, new, carried = (np.stack(x) for x in zip(*kept))
+    # What does not depend on later words, for all words at once.
+    to_new, to_reset, to_keep = (1 - keep) * (1 - new * new), carried * reset * (1 - reset), (before - new) * keep * (1 - keep)
+    going = (ids != START)[:, :, None].astype(np.float32)
+    later, read, carry, back_carry = np.zeros_like(state), np.empty((*ids.shape, 3 * HIDDEN), np.float32), np.empty((*ids.shape, 3 * HIDDEN), np.float32), np.ascontiguousarray(w.carry.T)
     for t in range(len(ids) - 1, -1, -1):
-        before, reset, keep, new, carried = kept[t]
         up = back[t] + later
-        d_new = up * (1 - keep) * (1 - new * new)
-        read[t, :, :HIDDEN] = d_new * carried * reset * (1 - reset)
-        read[t, :, HIDDEN : 2 * HIDDEN] = up * (before - new) * keep * (1 - keep)
+        d_new = up * to_new[t]
+        np.multiply(d_new, to_reset[t], out=carry[t, :, :HIDDEN])
+        np.multiply(up, to_keep[t], out=carry[t, :, HIDDEN : 2 * HIDDEN])
+        np.multiply(d_new, reset[t], out=carry[t, :, 2 * HIDDEN :])
         read[t, :, 2 * HIDDEN :] = d_new
-        carry[t, :, : 2 * HIDDEN] = read[t, :, : 2 * HIDDEN]
-        carry[t, :, 2 * HIDDEN :] = d_new * reset
-        later = (up * keep + carry[t] @ w.carry.T) * (ids[t] != START)[:, None]
-    grads.carry[:] = np.concatenate([k[0] for k in kept]).T @ carry.reshape(-1, 3 * HIDDEN)
+        later = (up * keep[t] + carry[t] @ back_carry) * going[t]
+    read[:, :, : 2 * HIDDEN] = carry[:, :, : 2 * HIDDEN]
+    grads.carry[:] = before.reshape(-1, HIDDEN).T @ carry.reshape(-1, 3 * HIDDEN)
     order = np.argsort(ids.ravel(), kind="stable")
     rows, first = np.unique(ids.ravel()[order], return_index=True)
-    grads.read[rows] = np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first)
-    return state
+    return state, rows, np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first)
 
 
 def _shaped(flat: np.ndarray, like: Weights) -> Weights:
@@ -204,7 +207,7 @@ def _shaped(flat: np.ndarray, like: Weights) -> Weights:
     return Weights(*(flat[a:b].reshape(x.shape) for a, b, x in zip(cuts[:-1], cuts[1:], like)))
 
 
-def train(w: Weights, stream: np.ndarray, rate: float = 0.004) -> Weights:
+def train(w: Weights, stream: np.ndarray, rate: float = 0.02) -> Weights:
     """Train once on each word of a stream of texts, each from ``START`` to its end, cut into parallel lanes (Adam).
 
     Short streams get fewer lanes, so that they too make for as many steps.
@@ -214,13 +217,13 @@ def train(w: Weights, stream: np.ndarray, rate: float = 0.004) -> Weights:
     ids, targets = (x.reshape(lanes, -1).T for x in (stream, np.append(stream[1:], START)))
     flat = np.concatenate([x.ravel() for x in w])
     slope, mean, power, change = (np.zeros_like(flat) for _ in range(4))
-    values, grads = _shaped(flat, w), _shaped(slope, w)
-    # Pieces small enough for the processor's cache.
-    pieces = [tuple(x[a : a + (1 << 14)] for x in (flat, slope, mean, power, change)) for a in range(0, len(flat), 1 << 14)]
+    values, grads, means, powers = (_shaped(x, w) for x in (flat, slope, mean, power))
+    # The weights after ``read``, in pieces small enough for the processor's cache.
+    pieces = [tuple(x[a : a + (1 << 14)] for x in (flat, slope, mean, power, change)) for a in range(w.read.size, len(flat), 1 << 14)]
     state, turns = np.zeros((lanes, HIDDEN), np.float32), -(-len(ids) // WINDOW)
     for turn in range(1, turns + 1):
         window = slice((turn - 1) * WINDOW, turn * WINDOW)
-        state = _gradients(values, grads, state, ids[window], targets[window])
+        state, rows, slopes = _gradients(values, grads, state, ids[window], targets[window])
         pace = rate * (1 - 0.9 * turn / turns) * (1 - 0.99**turn) ** 0.5 / (1 - 0.9**turn)
         for x, g, m, p, d in pieces:
             m *= 0.9
@@ -236,6 +239,10 @@ def train(w: Weights, stream: np.ndarray, rate: float = 0.004) -> Weights:
             d *= pace
             x -= d
             g[:] = 0
+        # Words that the window lacks keep their weights.
+        means.read[rows] = m = means.read[rows] * 0.9 + slopes * 0.1
+        powers.read[rows] = p = powers.read[rows] * 0.99 + slopes * slopes * 0.01
+        values.read[rows] -= pace * m / (np.sqrt(p) + 1e-6)
     return values
 
 
@@ -261,6 +268,7 @@ def fit(docs: DataFrame, counts: Counts, text_col: str) -> Weights:
     One replica learns first, from about ``REPLICA_TOKENS`` words. If there are more,
     further replicas start from its weights, each on as many words of its own, and
     their mean is the result; so the work grows with the corpus and runs in parallel.
+    A task trains as many replicas, one by one, as its texts make, and passes on their mean.
     """
     weights = first_weights(counts)
     if not counts.tokens:
@@ -270,36 +278,45 @@ def fit(docs: DataFrame, counts: Counts, text_col: str) -> Weights:
     lot = F.pmod(F.xxhash64(*docs.columns, F.lit("lot")), F.lit(1 << 30)) / (1 << 30)
     texts = docs.select(F.col(text_col).alias("text"), lot.alias("lot"))
 
-    def learn(texts: DataFrame, start: Weights, groups: int) -> Weights:
+    def learn(texts: DataFrame, start: Weights, tasks: int) -> Weights:
         shared = spark.sparkContext.broadcast((tuple(start), tuple(counts)))
 
         def run(batches):
             w, own = Weights(*shared.value[0]), Counts(*shared.value[1])
-            parts = []
+            total, words, parts, waiting = 0, 0, [], 0
+
+            def replica() -> None:
+                nonlocal total, words, parts, waiting
+                total = total + np.concatenate([x.ravel() for x in train(w, np.concatenate(parts))]).astype(np.float64) * waiting
+                words, parts, waiting = words + waiting, [], 0
+
             for batch in batches:
                 for s in row_slices(batch.column("text")):
                     hashes, bounds = _with_ends(batch.column("text")[s])
                     parts.append(np.insert(_places(own, hashes)[0], bounds[:-1], START))
+                    waiting += len(parts[-1])
+                    if waiting >= REPLICA_TOKENS:
+                        replica()
             if parts:
-                flat = np.concatenate([x.ravel() for x in train(w, np.concatenate(parts))])
-                cuts = range(0, len(flat), SLICE)
-                yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.int64()), pa.array([flat[a : a + SLICE].tobytes() for a in cuts])], names=["slot", "weights"])
+                replica()
+            if words:
+                cuts, mean = range(0, len(total), SLICE), (total / words).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(cuts, pa.int64()), pa.array([words] * len(cuts)), pa.array([mean[a : a + SLICE].tobytes() for a in cuts])], names=["slot", "words", "weights"])
 
         def average(batches):
-            sums, times = {}, Counter()
+            sums, words = {}, Counter()
             for batch in batches:
-                for slot, part in zip(batch.column("slot").to_pylist(), batch.column("weights").to_pylist()):
-                    sums[slot] = sums.get(slot, 0) + np.frombuffer(part, np.float32).astype(np.float64)
-                    times[slot] += 1
+                for slot, n, part in zip(*(batch.column(c).to_pylist() for c in ("slot", "words", "weights"))):
+                    sums[slot] = sums.get(slot, 0) + np.frombuffer(part, np.float32).astype(np.float64) * n
+                    words[slot] += n
             if sums:
-                yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([(x / times[slot]).astype(np.float32).tobytes() for slot, x in sums.items()])], names=["slot", "weights"])
+                yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([(x / words[slot]).astype(np.float32).tobytes() for slot, x in sums.items()])], names=["slot", "weights"])
 
-        kind = "slot long, weights binary"
-        rows = texts.select("text").repartition(groups).mapInArrow(run, kind).repartition("slot").mapInArrow(average, kind).collect()
+        rows = texts.select("text").repartition(tasks).mapInArrow(run, "slot long, words long, weights binary").repartition("slot").mapInArrow(average, "slot long, weights binary").collect()
         return _shaped(np.frombuffer(b"".join(r.weights for r in sorted(rows)), np.float32), start) if rows else start
 
     weights = learn(texts.where(F.col("lot") < 1 / replicas), weights, 1)
-    return learn(texts.where(F.col("lot") >= 1 / replicas), weights, replicas - 1) if replicas > 1 else weights
+    return learn(texts.where(F.col("lot") >= 1 / replicas), weights, min(replicas - 1, 4 * spark.sparkContext.defaultParallelism)) if replicas > 1 else weights
 
 
 def score_texts(w: Weights, ids: np.ndarray, bounds: np.ndarray, lanes: int = 256, window: int = 64) -> np.ndarray:
@@ -357,12 +374,16 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataF
         return [*(join(k) for k in range(4)), pa.concat_arrays([p[4] for p in parts])]
 
     made = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "rare_words": "array<long>"}
-    rows = with_columns(docs, [text_col], made, run).drop(text_col).withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
+    kept = [c for c in docs.columns if c not in {text_col, "train_tokens", *made} - {"rare_words"}]
+    whole = docs.select((F.struct(*kept) if kept else F.lit(0)).alias("row"), F.col(text_col).alias("text"))
+    rows = with_columns(whole, ["text"], made, run).drop("text").withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
     rare = rows.select("row_number", F.explode("rare_words").alias("word")).join(table, "word", "left")
     more = rare.groupBy("row_number").agg(F.count("count").alias("more_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("more"))
-    return rows.join(more, "row_number", "left").withColumns({
-        "n_known": F.col("n_known") + F.coalesce("more_known", F.lit(0)),
-        "train_tokens": F.lit(counts.tokens).cast("long"),
-        "base_score": F.col("base_score") + F.coalesce("more", F.lit(0.0)),
-        "score": F.col("score") + F.coalesce("more", F.lit(0.0)),
-    }).drop("row_number", "rare_words", "more_known", "more")
+    return rows.join(more, "row_number", "left").select(
+        *[F.col("row")[c].alias(c) for c in kept],
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+    )
