@@ -35,7 +35,7 @@ class Vocabulary(NamedTuple):
     whole: dict[str, int]
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     moved = [b for b in range(256) if b not in set(plain)]
@@ -49,7 +49,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     splitter = spec.get("pre_tokenizer") or {}
     if spec["model"].get("type") != "BPE" or splitter.get("type") != "ByteLevel" or spec.get("normalizer") or splitter.get("add_prefix_space"):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    letters, ids = _byte_letters(), spec["model"]["vocab"]
+    letters, ids = byte_letters(), spec["model"]["vocab"]
     added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
     keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], dtype=np.int64)

@@ -13,21 +13,26 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidewater.llm.batches import row_slices
-from tidewater.llm.bpe import ragged
+from tidewater.llm.bpe import byte_letters, ragged
 from tidewater.session import shared_dir
 
 LENGTH = 4096
 OPEN_SEQUENCES = 4096
 LOT_TOKENS = 1 << 22
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 AT_ONCE = 1 << 14
 
 
+PLAIN = regex.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+").fullmatch
+_caches: dict[str, WordCache] = {}
+
+
 class WordCache:
     """Encodes texts between spaces, each distinct word once; words never merge over a space."""
 
@@ -37,6 +42,8 @@ class WordCache:
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = {b: letter for letter, b in byte_letters().items()}
+        self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in (".", ",")}
         self.forget()
 
     def forget(self) -> None:
@@ -44,12 +51,35 @@ class WordCache:
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        ids, sizes = [self.ids], []
-        for part in (words[k : k + AT_ONCE] for k in range(0, len(words), AT_ONCE)):
+        """Encode new words.
+
+        Words of Latin letters, with or without an end mark, need no normalising but
+        lower case, so the tokenizer's merges do; the others take all of its steps.
+        """
+        merge, letters, marks = self.tokenizer.model.tokenize, self.letters, self.marks
+        plain, others, ids, sizes = [], [], [], []
+        for word in words:
+            mark = word[-1:]
+            body = word[:-1] if mark in marks else word
+            if body.isascii() and body.isalpha():
+                found = merge(body.lower())
+            elif PLAIN(body):
+                found = merge(body.lower().encode().decode("latin-1").translate(letters))
+            else:
+                others.append(word)
+                continue
+            before = len(ids)
+            ids.extend([t.id for t in found])
+            if body is not word:
+                ids.extend(marks[mark])
+            plain.append(word)
+            sizes.append(len(ids) - before)
+        ids, sizes = [self.ids, np.array(ids, np.uint32)], [np.array(sizes, np.int64)]
+        for part in (others[k : k + AT_ONCE] for k in range(0, len(others), AT_ONCE)):
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, dtype=np.uint32))
             sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(part)))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.known.update(zip(plain + others, range(len(self.known), len(self.known) + len(words))))
         self.ids = np.concatenate(ids)
         self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(np.concatenate(sizes))])
 
@@ -82,9 +112,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = L
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        cache = WordCache(shared.value)
+        # A Python process runs many tasks, and what it has encoded serves them all.
+        cache = _caches.get(shared.value) or _caches.setdefault(shared.value, WordCache(shared.value))
         for batch in batches:
-            for s in row_slices(batch.column("text"), 1 << 22):
+            for s in row_slices(batch.column("text"), 1 << 24):
                 ids, sizes = cache.encode(batch.column("text")[s])
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
                 sizes = sizes + 1
