@@ -39,9 +39,9 @@ CSV_DIALECT_INGEST_SQL = _EXPORT_FIELDS_SQL + """
 SELECT file_name, line_no, fs[1] AS field1, (try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC') AS field2,
        TRY_CAST(fs[3] AS BIGINT) AS field3, TRY_CAST(fs[4] AS DOUBLE) AS field4
 FROM f WHERE ok AND n = 4
-  AND (fs[2] IS NULL OR try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') IS NOT NULL)
-  AND (fs[3] IS NULL OR TRY_CAST(fs[3] AS BIGINT) IS NOT NULL)
-  AND (fs[4] IS NULL OR TRY_CAST(fs[4] AS DOUBLE) IS NOT NULL)
+  AND (coalesce(fs[2], '') = '' OR try_strptime(fs[2], '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+  AND (coalesce(fs[3], '') = '' OR TRY_CAST(fs[3] AS BIGINT) IS NOT NULL)
+  AND (coalesce(fs[4], '') = '' OR TRY_CAST(fs[4] AS DOUBLE) IS NOT NULL)
 """
 
 
@@ -52,7 +52,7 @@ def csv_pruned_scan(spark: SparkSession, base: str) -> DataFrame:
 
 CSV_PRUNED_SCAN_SQL = _EXPORT_FIELDS_SQL + """
 SELECT file_name, line_no, fs[1] AS field1, TRY_CAST(fs[4] AS DOUBLE) AS field4
-FROM f WHERE ok AND n >= 4 AND (fs[4] IS NULL OR TRY_CAST(fs[4] AS DOUBLE) IS NOT NULL)
+FROM f WHERE ok AND n >= 4 AND (coalesce(fs[4], '') = '' OR TRY_CAST(fs[4] AS DOUBLE) IS NOT NULL)
 """
 
 

@@ -30,9 +30,13 @@ def _order() -> list[Column]:
     return [F.col("ts"), F.col("event_id")]
 
 
+def hot(kind: Column, temp: Column) -> Column:
+    return F.coalesce((kind == "temperature") & (temp >= 35) & ~F.isnan(temp), F.lit(False))
+
+
 def is_hot() -> Column:
-    """A temperature event at 35 or more (a null temperature is not hot)."""
-    return F.coalesce((F.col("type") == "temperature") & (F.col("temp") >= 35), F.lit(False))
+    """A temperature event at 35 or more (null and NaN are not hot)."""
+    return hot(F.col("type"), F.col("temp"))
 
 
 def next_event(df: DataFrame, name: str, fields: list[str], where: Column | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def match_alerts(events: DataFrame) -> DataFrame:
     mid = F.col("_next")
     start = ev.where(
         (F.col("type") == "temperature") & mid.isNotNull()
-        & (mid["type"] == "temperature") & F.coalesce(mid["temp"] >= 35, F.lit(False))
+        & hot(mid["type"], mid["temp"])
         & mid["_next_end"].isNotNull()
     )
     return start.select(
@@ -131,7 +135,7 @@ def cep_strict_next(spark: SparkSession, base: str) -> DataFrame:
     ev = next_event(_events(spark, base), "_next", ["event_id", "ts", "type", "temp"])
     b = F.col("_next")
     hit = ev.where(
-        (F.col("name") == "start") & b.isNotNull() & (b["type"] == "temperature") & F.coalesce(b["temp"] >= 35, F.lit(False))
+        (F.col("name") == "start") & b.isNotNull() & hot(b["type"], b["temp"])
     )
     return hit.select("device_id", F.col("event_id").alias("a_id"), b["event_id"].alias("b_id"),
                       F.col("ts").alias("a_ts"), b["ts"].alias("b_ts"))

@@ -241,7 +241,7 @@ def title_versions(spark: SparkSession, base: str) -> DataFrame:
     v = read_table(spark, base, "staff_versions")
     raw = F.trim(F.col("t_proctime"))
     # Digits beyond the range of timestamps are no time; their version is ignored.
-    millis = F.when(raw.rlike("^[0-9]+$"), raw.try_cast("long"))
+    millis = F.when(raw.rlike(r"\A[0-9]+\z"), raw.try_cast("long"))
     valid = v.where(millis <= 9_223_372_036_854_775).select("t_id", "t_value", F.timestamp_millis(millis).alias("valid_from"))
     return valid.groupBy("t_id", "valid_from").agg(F.min("t_value").alias("t_value"))
 

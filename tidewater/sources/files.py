@@ -76,7 +76,7 @@ def parse_clicks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into raw fields (quotes still on), or null if the line is not valid CSV."""
-    valid = line.rlike(f"^(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+$")
+    valid = line.rlike(rf"\A(?:{CSV_FIELD})(?:,(?:{CSV_FIELD}))*+\z")
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD})"), 1)
     return F.when(valid, fields)
 
@@ -88,6 +88,16 @@ def csv_value(raw: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).when(raw == "", F.lit(None)).otherwise(raw)
 
 
+def as_double(raw: Column) -> Column:
+    """The number that a text spells, else null; type suffixes such as in ``2.5d`` make it no number."""
+    return F.when(~raw.rlike(r"[0-9.][dDfF]\s*\z"), raw.try_cast("double"))
+
+
+def is_integer(token: Column) -> Column:
+    """An optional '-' and ASCII digits within 64 bits, with nothing around them."""
+    return token.rlike(r"\A-?[0-9]+\z") & token.try_cast("long").isNotNull()
+
+
 def export_rows(lines: DataFrame) -> DataFrame:
     """Export CSV lines without header and comment lines, with their raw fields in ``_fields``."""
     body = lines.where((F.col("line_no") > 1) & ~F.col("line").startswith("#"))
@@ -105,11 +115,11 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "*",
         parse_utc(F.col("_f2"), CSV_TIME_FORMAT).alias("field2"),
         F.col("_f3").try_cast("long").alias("field3"),
-        F.col("_f4").try_cast("double").alias("field4"),
+        as_double(F.col("_f4")).alias("field4"),
     )
 
     def parses(raw: Column, val: Column) -> Column:
-        return raw.isNull() | val.isNotNull()
+        return raw.isNull() | (raw == "") | val.isNotNull()
 
     ok = (
         F.coalesce(F.col("_n") == 4, F.lit(False))
@@ -127,15 +137,15 @@ def parse_export_pruned(lines: DataFrame) -> DataFrame:
     rows = export_rows(lines)
     f0 = csv_value(F.col("_fields")[0])
     raw3 = csv_value(F.col("_fields")[3])
-    v3 = raw3.try_cast("double")
-    ok = F.coalesce(F.size("_fields") >= 4, F.lit(False)) & (raw3.isNull() | v3.isNotNull())
+    v3 = as_double(raw3)
+    ok = F.coalesce(F.size("_fields") >= 4, F.lit(False)) & (raw3.isNull() | (raw3 == "") | v3.isNotNull())
     return rows.where(ok).select("file_name", "line_no", f0.alias("field1"), v3.alias("field4"))
 
 
 def parse_tab_integers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per tab-separated token that is an optional '-' and digits fitting 64 bits; the rest are rejects."""
     tokens = lines.select("file_name", "line_no", F.posexplode(F.split(F.col("line"), "\t", -1)).alias("pos", "tok"))
-    value = F.when(F.col("tok").rlike("^-?[0-9]+$"), F.col("tok").try_cast("long"))
+    value = F.when(is_integer(F.col("tok")), F.col("tok").try_cast("long"))
     staged = tokens.withColumn("v", value)
     values = staged.where(F.col("v").isNotNull()).select("file_name", "line_no", "pos", "v")
     rejects = staged.where(F.col("v").isNull()).select("file_name", "line_no", "pos", "tok")

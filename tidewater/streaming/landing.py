@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans.clicks import _PARSED_CLICKS_SQL
 from tidewater.plans.exports import CSV_DIALECT_INGEST_SQL
 from tidewater.session import shared_dir
-from tidewater.sources.files import number_lines, parse_clicks, parse_export, parse_tab_integers
+from tidewater.sources.files import is_integer, number_lines, parse_clicks, parse_export, parse_tab_integers
 from tidewater.sources.tables import read_table
 from tidewater.streaming.sinks import write_batch
 
@@ -34,7 +34,7 @@ def typed_tables(lines: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     clicks, bad_clicks = parse_clicks(of(CLICKS))
     exports, bad_exports = parse_export(of(EXPORTS))
     numbers, _ = parse_tab_integers(of(NUMBERS))
-    any_number = F.exists(F.split("line", "\t", -1), lambda t: t.rlike("^-?[0-9]+$") & t.try_cast("long").isNotNull())
+    any_number = F.exists(F.split("line", "\t", -1), is_integer)
     unknown = ~F.coalesce(F.col("file_name").rlike(f"^({CLICKS}|{EXPORTS}|{NUMBERS})"), F.lit(False))
     parts = [
         outcome(clicks, "loaded"), outcome(bad_clicks, "rejected"),

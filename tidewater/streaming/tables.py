@@ -43,7 +43,7 @@ def device_open_alerts(spark: SparkSession, base: str) -> DataFrame:
             last = with_earlier(closing, ends, CLOSED, batch_id).groupBy("device_id").agg(F.max("closed").alias("closed"))
             write_batch(last, ends, batch_id)
             last = spark.read.schema(CLOSED).parquet(batch_folder(ends, batch_id))
-            found = batch.where(~is_end & is_hot() & ~F.isnan("temp")).select("device_id", place.alias("at"), "temp")
+            found = batch.where(~is_end & is_hot()).select("device_id", place.alias("at"), "temp")
             known = attach(with_earlier(found, hot, HOT, batch_id), last, ["device_id"])
             still_open = known.where(F.col("closed").isNull() | (F.col("at") > F.col("closed")))
             write_batch(still_open.select("device_id", "at", "temp"), hot, batch_id)
