@@ -23,6 +23,7 @@ CASES = [
     (P.salary_projection_rounds, P.SALARY_PROJECTION_ROUNDS_SQL),
     (P.staff_chain_depth, P.STAFF_CHAIN_DEPTH_SQL),
     (P.staff_inherited_dept, P.STAFF_INHERITED_DEPT_SQL),
+    (P.staff_team_payroll, P.STAFF_TEAM_PAYROLL_SQL),
     (P.payroll_reversal_audit, P.PAYROLL_REVERSAL_AUDIT_SQL),
     (G.gateway_union_all, G.GATEWAY_UNION_ALL_SQL),
     (G.gateway_union_distinct, G.GATEWAY_UNION_DISTINCT_SQL),

@@ -1,6 +1,6 @@
-"""Iteration: bulk rounds over a whole table, and delta (workset) iteration.
+"""Iteration: bulk rounds over a whole table.
 
-Both loop on the Spark driver over DataFrames, not over data. Lineage is cut
+The loop runs on the Spark driver over DataFrames, not over data. Lineage is cut
 every few rounds with a reliable ``checkpoint()`` into the shared checkpoint
 folder, so plans stay small and a lost executor recomputes at most a few
 rounds.
@@ -24,37 +24,3 @@ def iterate_bulk(df: DataFrame, step: Callable[[DataFrame], DataFrame], rounds:
         if i % checkpoint_every == 0 and i < rounds:
             df = df.checkpoint()
     return df
-
-
-def iterate_workset(
-    delta: DataFrame,
-    pending: DataFrame,
-    step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
-    max_rounds: int,
-    checkpoint_every: int = 4,
-) -> tuple[DataFrame, DataFrame, int]:
-    """Delta iteration: only rows that changed in a round drive the next one.
-
-    ``step(delta, pending) -> (new_delta, new_pending)`` turns the rows that
-    changed last round into this round's changes, and shrinks the set of rows
-    still waiting. The solution is the union of all deltas. The loop stops
-    when a round changes nothing; if ``max_rounds`` do not get there, it raises an error. Each delta is
-    checkpointed (it is small), the waiting set every few rounds.
-    Returns (solution, still pending, rounds run).
-    """
-    shared_dir(delta.sparkSession)
-    delta = delta.checkpoint()
-    solution = delta
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        delta, pending = step(delta, pending)
-        delta = delta.checkpoint()
-        if rounds % checkpoint_every == 0:
-            pending = pending.checkpoint()
-        if delta.isEmpty():
-            break
-        solution = solution.unionByName(delta)
-    else:
-        raise RuntimeError(f"rows still changed after {max_rounds} rounds")
-    return solution, pending, rounds

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import plain_decimal
 from tidewater.functions.udfs import register_add
-from tidewater.operators.iterate import iterate_bulk, iterate_workset
+from tidewater.operators.forest import cycles, nearest_above, sums_below
+from tidewater.operators.iterate import iterate_bulk
 from tidewater.operators.joins import asof_latest
 from tidewater.operators.windows import floor_time, sliding_by_panes, us, utc_day
 from tidewater.session import shared_dir
@@ -364,26 +365,15 @@ SELECT s.id, CAST(t.depth AS INTEGER) AS depth, t.top_id FROM staff s LEFT JOIN
 """
 
 
-def staff_inherited_dept(spark: SparkSession, base: str, max_rounds: int = 1_000_000) -> DataFrame:
+def staff_inherited_dept(spark: SparkSession, base: str) -> DataFrame:
     """Each staff member's department, inherited from the nearest manager that has one.
 
-    Delta iteration: rows that received a department last round hand it to
-    the rows they manage; only those changed rows drive the next round. Rows
-    that can never resolve (missing managers, department-less cycles) simply
-    never change, and the loop ends when a round changes nothing.
+    Those who still wait look twice as far up in each round; people below a missing
+    manager or in a cycle without a department never get one.
     """
     m = _managers(spark, base)
-    resolved = m.where(F.col("dept").isNotNull()).select("id", F.col("dept").alias("eff_dept"), F.col("id").alias("source_id"))
-    waiting = m.where(F.col("dept").isNull() & F.col("up").isNotNull()).select("id", "up")
-
-    def step(delta: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-        handed = pending.join(delta.select(F.col("id").alias("up"), "eff_dept", "source_id"), "up", "inner")
-        changed = handed.select("id", "eff_dept", "source_id")
-        still = pending.join(changed.select("id"), "id", "left_anti")
-        return changed, still
-
-    solution, _, _ = iterate_workset(resolved, waiting, step, max_rounds)
-    return m.join(solution, "id", "left").select("id", "dept", "eff_dept", "source_id")
+    found = nearest_above(m.select(F.col("id").alias("node"), "up", F.col("dept").alias("eff_dept")), "eff_dept")
+    return m.join(found.select(F.col("node").alias("id"), "eff_dept", F.col("source").alias("source_id")), "id", "left").select("id", "dept", "eff_dept", "source_id")
 
 
 STAFF_INHERITED_DEPT_SQL = """
@@ -397,6 +387,43 @@ SELECT m.id, m.dept, r.eff_dept, r.source_id FROM m LEFT JOIN r ON m.id = r.id
 """
 
 
+def staff_team_payroll(spark: SparkSession, base: str) -> DataFrame:
+    """For everyone who leads a team: direct members, all members at any depth, own pay and the team's pay.
+
+    People who manage each other in a cycle are all in each other's team. Each
+    cycle becomes one node, and the rest is a forest whose subtrees are summed.
+    Resent payments count once; payments to unknown people are left out.
+    """
+    shared_dir(spark)
+    pay = _pay(spark, base).dropDuplicates(["pay_id"]).groupBy(F.col("emp_id").alias("id")).agg(F.sum("salary").alias("own_pay"))
+    people = _managers(spark, base).select("id", "up").dropDuplicates(["id"]).join(pay, "id", "left").select("id", "up", F.coalesce("own_pay", F.lit(0.0)).alias("own_pay")).checkpoint()
+    loops = cycles(people.select(F.col("id").alias("node"), "up")).checkpoint()
+    grouped = people.join(loops.toDF("id", "cycle"), "id", "left").withColumn("node", F.coalesce("cycle", "id"))
+    above = loops.toDF("up", "up_cycle")
+    # A cycle is a top: the links within it are gone, and its members lead nowhere else.
+    upward = grouped.join(above, "up", "left").withColumn("up", F.when(F.col("cycle").isNull(), F.coalesce("up_cycle", "up")))
+    tree = upward.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("people"), F.sum("own_pay").alias("pay"))
+    sums = sums_below(tree, ["people", "pay"])
+    direct = people.where("up is not null and up <> id").groupBy(F.col("up").alias("id")).agg(F.count("*").alias("direct"))
+    teams = grouped.join(sums.drop("up"), "node").join(direct, "id", "left")
+    peers_pay = F.when(F.col("people") > 1, F.col("pay") - F.col("own_pay")).otherwise(0.0)
+    return teams.select(
+        "id", F.coalesce("direct", F.lit(0)).alias("direct"), (F.col("people") - 1 + F.col("below_people")).alias("team"),
+        "own_pay", (peers_pay + F.col("below_pay")).alias("team_pay"),
+    ).where("team > 0")
+
+
+STAFF_TEAM_PAYROLL_SQL = """
+WITH RECURSIVE up AS (
+  SELECT s.id, s.manager_id AS up FROM staff s JOIN staff m ON s.manager_id = m.id),
+r(id, boss) AS (SELECT id, up FROM up UNION SELECT r.id, up.up FROM r JOIN up ON up.id = r.boss),
+p AS (SELECT emp_id AS id, coalesce(sum(salary), 0) AS pay FROM (SELECT DISTINCT pay_id, emp_id, salary FROM payroll_events) GROUP BY emp_id)
+SELECT r.boss AS id, count(*) FILTER (WHERE up.up = r.boss) AS direct, count(*) AS team,
+       coalesce(any_value(o.pay), 0) AS own_pay, coalesce(sum(p.pay), 0) AS team_pay
+FROM r JOIN up ON up.id = r.id LEFT JOIN p ON p.id = r.id LEFT JOIN p o ON o.id = r.boss WHERE r.id <> r.boss GROUP BY r.boss
+"""
+
+
 def payroll_reversal_audit(spark: SparkSession, base: str) -> DataFrame:
     """Each reversal (negative salary) matched to the payment it reverses, or flagged as unmatched.
 
