@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import interval_join
 from tidewater.operators.scan import Agg, running, with_buckets
+from tidewater.operators.sequences import Stage, find
 from tidewater.operators.windows import us
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
@@ -325,3 +326,30 @@ def cep_group_repeat(spark: SparkSession, base: str, times: int = 2) -> DataFram
     hits = runs.where(F.coalesce(stages == wanted, F.lit(False)))
     ids = F.transform("seq", lambda x: x["event_id"])
     return hits.select("device_id", ids[0].alias("first_id"), ids[span - 1].alias("last_id"), ids.alias("ids"))
+
+
+def device_overheat_runs(spark: SparkSession, base: str, within_us: int = us(8, "h")) -> DataFrame:
+    """Device runs that overheated: a 'start', two to four hot events, then the 'end' or 'reset' that closes the run.
+
+    Hot events count up to the first 'end' or 'reset', the first four of them at most,
+    and the run closes within eight hours of its start.
+    """
+    start, close = F.col("name") == "start", F.col("name").isin("end", "reset")
+    stages = [Stage("start", start), Stage("hot", is_hot() & ~close, low=2, high=4, greedy=True, until=close), Stage("close", close)]
+    found = find(_events(spark, base), stages, "device_id", ["ts", "event_id"], within_us)
+    last = F.element_at("taken", -1)
+    return found.select(
+        "device_id", F.col("taken")[0]["event_id"].alias("start_id"),
+        F.transform(F.filter("taken", lambda x: x["stage"] == "hot"), lambda x: x["event_id"]).alias("hot_ids"),
+        last["event_id"].alias("close_id"), last["ts"].alias("close_ts"),
+    )
+
+
+DEVICE_OVERHEAT_RUNS_SQL = _NUMBERED_SQL + """,
+s AS (SELECT a.device_id, a.event_id AS start_id, a.n, a.ts, min(c.n) AS cn
+      FROM e a JOIN e c ON c.device_id = a.device_id AND c.n > a.n AND c.name IN ('end', 'reset') WHERE a.name = 'start' GROUP BY ALL),
+h AS (SELECT s.device_id, s.start_id, s.ts, s.cn, list(x.event_id ORDER BY x.n)[1:4] AS hot_ids
+      FROM s JOIN e x ON x.device_id = s.device_id AND x.n > s.n AND x.n < s.cn AND x.type = 'temperature' AND x.temp >= 35 GROUP BY ALL)
+SELECT h.device_id, start_id, hot_ids, c.event_id AS close_id, c.ts AS close_ts
+FROM h JOIN e c ON c.device_id = h.device_id AND c.n = h.cn WHERE len(hot_ids) >= 2 AND epoch_us(c.ts) - epoch_us(h.ts) <= 28800000000
+"""
