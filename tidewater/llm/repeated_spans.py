@@ -128,5 +128,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col("row")[text_col]
     same = (F.xxhash64(text) == F.col("doc.text_key")) & F.col("row")[id_col].eqNullSafe(F.col("doc.doc_id")) & text.isNotNull()
     joined = rows.join(marked, same, "left").select(F.col("row"), text.alias("text"), "marked")
-    cut = with_columns(joined, ["text", "marked"], {"cut": "string"}, lambda t, m: [pa.array([x for s in row_slices(t) for x in _without(t[s], m[s])], pa.string())])
-    return cut.select(*[(F.col("cut") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"], F.coalesce(F.size("marked"), F.lit(0)).alias("n_removed"))
+    # Only texts and marks go to Python, and only the new texts come back.
+    cut = F.arrow_udf(lambda t, m: pa.array([x for s in row_slices(t) for x in _without(t[s], m[s])], pa.string()), "string")("text", "marked")
+    return joined.withColumn("cut", cut).select(*[(F.col("cut") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "n_removed"], F.coalesce(F.size("marked"), F.lit(0)).alias("n_removed"))
