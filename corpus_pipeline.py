@@ -17,35 +17,57 @@ from tidewater.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 LEAST_SCORE = 0.2
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python tasks take texts by their size, not by their number, so that long ones need no more memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or hardly a known letter run."""
+    """Drop documents without a recognisable language: no letters, or hardly a known letter run.
+
+    Null and empty texts go; repeated rows are judged each.
+    """
+    bound_batches(spark)
     filters = language_filters.fit(docs)
     judged = language_filters.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), filters)
     return judged.where((F.col("lang_pred") != language_filters.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, 80 % in common."""
+    """Keep one document of each group of near copies: five-word shingles, 80 % in common.
+
+    Null and blank texts are no copies of each other; of repeated rows one stays.
+    """
+    bound_batches(spark)
     groups = hyperminhash.near_duplicates(docs)
     kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has already; n_chars follows the new text."""
+    """Cut passages that an earlier document has already; n_chars follows the new text.
+
+    Every row stays, with an empty text if all of it is repeated; a null text stays null.
+    """
+    bound_batches(spark)
     cut = repeated_spans.remove_repeats(docs).drop("n_removed")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources by weights 5, 2, 1 in turn; a document comes as often as the mix takes it."""
+    """Mix the sources by weights 5, 2, 1 in turn; a document comes as often as the mix takes it.
+
+    Documents without words take no part; a null source is a source of its own.
+    """
     return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, checked to decode to its text."""
+    """Token ids of every document, checked to decode to its text; a null or empty text has none."""
+    bound_batches(spark)
     vocabulary = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     coded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
     return coded.select("doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
