@@ -43,8 +43,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     bound_batches(spark)
     groups = hyperminhash.near_duplicates(docs)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = groups.where("kept").select("doc_id").distinct()
+    # Rows with an id meet by plain equality, so that one shuffle of the texts serves both the join and the repeated rows.
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    blank = kept.where("doc_id is null").toDF("blank_id")
+    nameless = docs.where("doc_id is null").join(blank, F.col("doc_id").eqNullSafe(F.col("blank_id")), "left_semi").dropDuplicates(["text"])
+    return named.unionByName(nameless)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
