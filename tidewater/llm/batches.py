@@ -26,6 +26,7 @@ def with_columns(df: DataFrame, inputs: list[str], new: dict[str, str], compute:
             if batch.num_rows:
                 made = compute(*(batch.column(c) for c in inputs))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names=[*kept, *new])
+        pa.default_memory_pool().release_unused()  # the process may wait long for its next task
 
     if set(inputs) - set(kept):
         raise ValueError(f"inputs {sorted(set(inputs) - set(kept))} would be replaced")

@@ -21,7 +21,7 @@ from tidewater.llm.batches import row_slices, with_columns
 
 # The split pattern of the byte-level vocabularies.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 NO_PAIR = np.iinfo(np.int64).max
 
 
