@@ -17,7 +17,7 @@ from tidewater.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 LEAST_SCORE = 0.2
-BATCH_BYTES = "4m"
+BATCH_BYTES = "1m"
 
 
 def bound_batches(spark: SparkSession) -> None:
