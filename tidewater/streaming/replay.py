@@ -56,6 +56,12 @@ def _ranges(tables: list[tuple[DataFrame, str]], slices: int) -> Callable[[DataF
     return within
 
 
+def closing_row(df: DataFrame, time: str, beyond: str, **others: str) -> DataFrame:
+    """One row whose ``time`` is later than all others by ``beyond``; its other columns are null but for ``others``."""
+    late = df.agg((F.max(time) + F.expr(f"INTERVAL {beyond}")).alias(time))
+    return late.select(*[F.col(c) if c == time else F.lit(others.get(c)).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+
+
 def run_together(
     tables: dict[str, tuple[DataFrame, str]],
     start: Callable[[dict[str, DataFrame], str], StreamingQuery],

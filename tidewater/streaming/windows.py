@@ -12,18 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans.readings import SENSOR_SESSIONS_SQL, WINDOW_TOP_K_SENSORS_SQL
 from tidewater.sources.tables import read_table
-from tidewater.streaming.replay import run_in_increments
+from tidewater.streaming.replay import closing_row, run_in_increments
 
 SESSION = "id string, session_start timestamp, session_end timestamp, n bigint, var1_sum bigint"
 RANKED = "window_start timestamp, rnk int, id string, min_var2 double"
 
 
-def _closing_row(readings: DataFrame, beyond: str) -> DataFrame:
-    """A row of no sensor whose event time is later than all others by ``beyond``."""
-    late = readings.agg((F.max("rowtime") + F.expr(f"INTERVAL {beyond}")).alias("rowtime"))
-    return late.select(*[F.col(c) if c == "rowtime" else F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in readings.columns])
-
-
 def _appended(readings: DataFrame, build, schema: str, name: str, slices: int = 4) -> DataFrame:
     """Run ``build(stream)`` over the replayed readings, restarts included, and return all that it has appended."""
     holder = {}
@@ -33,7 +27,7 @@ def _appended(readings: DataFrame, build, schema: str, name: str, slices: int =
         return (build(stream).writeStream.outputMode("append").format("parquet").option("path", out)
                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-    run_in_increments(readings, "proctime", start, name, slices, _closing_row(readings, "30 DAYS"))
+    run_in_increments(readings, "proctime", start, name, slices, closing_row(readings, "rowtime", "30 DAYS"))
     return readings.sparkSession.read.schema(schema).parquet(holder["out"])
 
 
