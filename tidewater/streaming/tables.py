@@ -69,51 +69,73 @@ FROM c WHERE n > closed AND type = 'temperature' AND temp >= 35 AND NOT isnan(te
 """
 
 
-HOURLY = "id string, hour_start timestamp, first_n bigint, first_sum bigint, corrections bigint, final_n bigint, final_sum bigint"
+HOURLY = "id string, hour_start timestamp, first_n long, first_sum long, corrections long, final_n long, final_sum long"
+SUMS = ["first_n", "first_sum", "corrections", "final_n", "final_sum"]
 
 
 def run_hourly_totals(spark: SparkSession, base: str, bound_us: int = us(10, "s"), lateness_us: int = us(1, "h")) -> tuple[str, str]:
-    """Run the stream behind ``hourly_totals_corrected``; returns the folders of changes and of dropped rows."""
+    """Run the stream behind ``hourly_totals_corrected``; returns the folders of published totals and of dropped rows.
+
+    A micro-batch merges its rows into the totals of the hours that the batch before it
+    left, publishes those hours that the watermark has just passed or that it corrects,
+    and forgets hours too old to be corrected. A replayed batch starts from the same
+    version and replaces what it wrote. Hours still open when the input ends are published last.
+    """
     holder, hour = {}, us(1, "h")
+    long = lambda value: F.lit(value).cast("long")
 
     def start(stream: DataFrame, checkpoint: str) -> StreamingQuery:
         root = checkpoint.rsplit("/", 1)[0]
-        changes, dropped = holder.setdefault("out", (root + "/changes", root + "/dropped"))
-        marks = root + "/max_event_time"
+        published, dropped = holder.setdefault("out", (root + "/published", root + "/dropped"))
+        marks, totals = root + "/max_event_time", holder.setdefault("totals", root + "/totals")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            seen = read_if_present(spark, marks, f"latest timestamp, {BATCH} long")
-            before = None if seen is None else seen.where(F.col(BATCH) < batch_id).agg(F.max("latest")).first()[0]
+            seen = read_if_present(spark, batch_folder(marks, batch_id - 1), "latest timestamp")
+            before = None if seen is None else seen.first()[0]
             timed = batch.where(F.col("rowtime").isNotNull())
-            mark = F.unix_micros(F.greatest(F.col("_pm"), F.lit(before).cast("timestamp"))) - F.lit(bound_us).cast("long")
-            opened = floor_time(F.col("rowtime"), hour)
-            last = F.unix_micros(opened) + F.lit(hour - 1000).cast("long")
-            on_time = mark.isNull() | (last > mark)
-            kept = on_time | (last + F.lit(lateness_us).cast("long") > mark)
-            rows = prior_max(timed, F.col("rowtime"), "_pm").withColumns({"hour_start": opened, "_on_time": on_time, "_kept": kept})
-            write_batch(rows.where("_kept").groupBy("id", "hour_start").agg(
+            write_batch(timed.agg(F.greatest(F.max("rowtime"), F.lit(before).cast("timestamp")).alias("latest")), marks, batch_id)
+            after = spark.read.schema("latest timestamp").parquet(batch_folder(marks, batch_id)).first()[0]
+
+            last = F.unix_micros("hour_start") + long(hour - 1000)
+            passed = lambda moment, latest: F.coalesce(moment <= F.unix_micros(latest) - long(bound_us), F.lit(False))
+            mark, old, new = F.greatest("_pm", F.lit(before).cast("timestamp")), F.lit(before).cast("timestamp"), F.lit(after).cast("timestamp")
+            rows = prior_max(timed, F.col("rowtime"), "_pm").withColumn("hour_start", floor_time(F.col("rowtime"), hour))
+            rows = rows.withColumns({"_on_time": ~passed(last, mark), "_kept": ~passed(last + long(lateness_us), mark)})
+            write_batch(rows.where("not _kept").select(*batch.columns), dropped, batch_id)
+
+            added = rows.where("_kept").groupBy("id", "hour_start").agg(
                 F.count_if("_on_time").alias("first_n"), F.sum(F.when(F.col("_on_time"), F.col("var1"))).alias("first_sum"),
                 F.count_if(~F.col("_on_time")).alias("corrections"), F.count(F.lit(1)).alias("final_n"), F.sum("var1").alias("final_sum"),
-            ), changes, batch_id)
-            write_batch(rows.where("not _kept").select(*batch.columns), dropped, batch_id)
-            write_batch(timed.agg(F.max("rowtime").alias("latest")), marks, batch_id)
+            ).withColumn("changed", F.lit(True))
+            earlier = read_if_present(spark, batch_folder(totals, batch_id - 1), f"{HOURLY}, changed boolean")
+            if earlier is not None:
+                open_still = earlier.where(~passed(last + long(lateness_us), old))
+                added = added.unionByName(open_still.withColumn("changed", F.lit(False)))
+            merged = added.groupBy("id", "hour_start").agg(*[F.sum(c).alias(c) for c in SUMS], F.max("changed").alias("changed"))
+            write_batch(merged, totals, batch_id)
+            current = spark.read.schema(f"{HOURLY}, changed boolean").parquet(batch_folder(totals, batch_id))
+            write_batch(current.where(passed(last, new) & (F.col("changed") | ~passed(last, old))).drop("changed"), published, batch_id)
+            holder["end"] = batch_id, ~passed(last, new)
 
         return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True).start())
 
     run_in_increments(read_table(spark, base, "sensor_readings"), "proctime", start, "hourly-totals")
+    batch_id, never_closed = holder["end"]
+    left = spark.read.schema(HOURLY).parquet(batch_folder(holder["totals"], batch_id)).where(never_closed)
+    write_batch(left, holder["out"][0], batch_id + 1)
     return holder["out"]
 
 
 def hourly_totals_corrected(spark: SparkSession, base: str) -> DataFrame:
     """Each sensor's hourly total as first published, and as corrected by readings up to an hour late.
 
-    Every micro-batch appends what it adds to each hour; later rows go to a
-    folder of dropped readings.
+    An hour is published whole once it closes and again whenever late rows correct it;
+    this is its latest version. Rows later than that are set aside in a folder of their own.
     """
-    changes, _ = run_hourly_totals(spark, base)
-    names = [c for c in HOURLY.replace(",", "").split()[::2] if c not in ("id", "hour_start")]
-    return read_log(spark, changes, HOURLY).groupBy("id", "hour_start").agg(*[F.sum(c).alias(c) for c in names])
+    published, _ = run_hourly_totals(spark, base)
+    versions = read_log(spark, published, HOURLY).withColumn("version", F.struct(BATCH, *SUMS))
+    return versions.groupBy("id", "hour_start").agg(F.max("version").alias("version")).select("id", "hour_start", *[f"version.{c}" for c in SUMS])
 
 
 HOURLY_TOTALS_CORRECTED_SQL = """
