@@ -15,6 +15,7 @@ CASES = [
     (C.click_filter_to_csv, C.CLICK_FILTER_TO_CSV_SQL),
     (C.click_sessionization, C.CLICK_SESSIONIZATION_SQL),
     (C.click_url_params, C.CLICK_URL_PARAMS_SQL),
+    (C.product_order_attribution, C.PRODUCT_ORDER_ATTRIBUTION_SQL),
     (C.click_funnel_pattern, C.CLICK_FUNNEL_PATTERN_SQL),
     (X.csv_dialect_ingest, X.CSV_DIALECT_INGEST_SQL),
     (X.csv_pruned_scan, X.CSV_PRUNED_SCAN_SQL),

@@ -139,3 +139,39 @@ SELECT bc.user, bc.a_ref, cb.ref AS b_ref, cc.ref AS c_ref, bc.a_time, cc.cTime
 FROM bc JOIN c cb ON cb.user = bc.user AND cb.k = bc.bk JOIN c cc ON cc.user = bc.user AND cc.k = bc.ck
 WHERE epoch_us(cb.cTime) <= epoch_us(bc.a_time) + 1800000000 AND epoch_us(cc.cTime) <= epoch_us(bc.a_time) + 1800000000
 """
+
+
+def product_order_attribution(spark: SparkSession, base: str, within_us: int = us(24, "h")) -> DataFrame:
+    """Per product: page views, and the checkouts credited to the last view before them, if at most 24 hours older.
+
+    Views that came from a mail link, and their orders, are also counted on their own.
+    One ordered scan over views and checkouts carries each user's last view, so a busy
+    user is spread over time ranges.
+    """
+    clicks, _ = clicks_and_rejects(spark, base)
+    pieces = F.split(F.expr("substring(url, instr(url, '?') + 1)"), "&", -1)
+    first_id = F.get(F.filter(pieces, lambda p: (p == "id") | p.startswith("id=")), F.lit(0))
+    product = F.when(F.col("url").startswith("./prod?") & (F.length(first_id) > 3), F.substring(first_id, F.lit(4), F.length(first_id)))
+    told = clicks.select("user", "cTime", "file_name", "line_no", product.alias("product"), F.array_contains(pieces, "ref=mail").alias("mail"), (F.col("url") == "./checkout").alias("is_order"))
+    order = [F.col("cTime"), F.col("file_name"), F.col("line_no")]
+    view = F.when(F.col("product").isNotNull(), F.struct(*order, "product", "mail"))
+    seen = running(told.where("product is not null or is_order"), ["user"], order, "cTime", [Agg("_view", "max", view)])
+    recent = F.unix_micros("cTime") - F.unix_micros("_view.cTime") <= F.lit(within_us).cast("long")
+    return seen.where(recent).groupBy("_view.product").agg(
+        F.count_if(~F.col("is_order")).alias("views"), F.count_if(~F.col("is_order") & F.col("_view.mail")).alias("mail_views"),
+        F.count_if("is_order").alias("orders"), F.count_if(F.col("is_order") & F.col("_view.mail")).alias("mail_orders"))
+
+
+PRODUCT_ORDER_ATTRIBUTION_SQL = f"""
+WITH c AS ({_PARSED_CLICKS_SQL}),
+p AS (SELECT *, string_split(substr(url, strpos(url, '?') + 1), '&') AS ps FROM c),
+i AS (SELECT *, CASE WHEN starts_with(url, './prod?') THEN nullif(substr(list_filter(ps, lambda x: x = 'id' OR starts_with(x, 'id='))[1], 4), '') END AS product FROM p),
+v AS (SELECT user, cTime, file_name, line_no, product, list_contains(ps, 'ref=mail') AS mail FROM i WHERE product IS NOT NULL),
+o AS (SELECT i.user, i.cTime, (SELECT max((v.cTime, v.file_name, v.line_no, v.product, v.mail)) FROM v
+              WHERE v.user = i.user AND (v.cTime, v.file_name, v.line_no) < (i.cTime, i.file_name, i.line_no)) AS seen
+      FROM i WHERE url = './checkout'),
+e AS (SELECT product, mail, 1 AS view, 0 AS buy FROM v UNION ALL
+      SELECT seen[4], seen[5], 0, 1 FROM o WHERE seen IS NOT NULL AND cTime <= seen[1] + INTERVAL 24 HOURS)
+SELECT product, count_if(view = 1) AS views, count_if(view = 1 AND mail) AS mail_views, count_if(buy = 1) AS orders, count_if(buy = 1 AND mail) AS mail_orders
+FROM e GROUP BY product
+"""
