@@ -254,3 +254,13 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
     assert {p: r.license for p, r in found.items()} == {
         "a/LICENSE": "MIT", "a/x.py": "MIT", "a/b/c/y.py": "GPL-3.0", "a/b/COPYING.txt": "GPL-3.0", "a/z.py": "Apache-2.0", "other.py": None, None: None, "ab/w.py": None}
     assert found["a/b/c/y.py"].license_folder == "a/b" and found["a/z.py"].license_folder is None
+
+
+def test_near_vectors_of_several_lengths_and_of_none(spark):
+    schema = "vec_id long, embedding array<double>"
+    vectors = [[1.0, 0.0, 2.0, 5.0, 0.0]] * 3 + [[0.0, 9.0, 0.0, 0.0, 1.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [1.0, -2.0, 3.0], [1.0], [4.0], [-1.0]]
+    rows = list(enumerate(vectors))
+    found = vector_dedup.near_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+    assert vector_dedup.near_vectors(spark.createDataFrame([], schema)).count() == 0

@@ -8,6 +8,7 @@ distances to the codes, and compares in full only what these leave.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -85,28 +86,9 @@ def links_within(index: Index, centre: int, queries: np.ndarray, members: np.nda
     return q[near], m[near]
 
 
-def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.95, sample: int = 20_000) -> DataFrame:
-    """Links between vectors whose cosine, in double precision, is ``least`` or more.
-
-    Returns for every row ``vec_id``, ``n_links`` (other rows linked directly),
-    ``component_id`` (the smallest id that links reach, its own included) and
-    ``kept`` (its id is the component's). Vectors that are null, zero, or hold null
-    or non-finite components link with nothing, nor do vectors of another length
-    than most. Repeated rows link with each other. Centres and codes are fit on
-    about ``sample`` vectors; every vector is indexed and searched for.
-    """
-    spark = vectors.sparkSession
-    shared_dir(spark)
-    wide = F.transform(vector_col, lambda x: x.cast("double"))
-    length = F.sqrt(F.aggregate(wide, F.lit(0.0), lambda total, x: total + x * x))
-    rows = vectors.select(F.col(id_col).alias("vec_id"), F.when((length > 0) & (length < float("inf")), F.col(vector_col)).alias("vector"))
-    rows = rows.withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if sizes is None:
-        return alone
-    width, total = sizes["size"], sizes["count"]
-    usable = rows.where(F.size("vector") == width)
+def _links(usable: DataFrame, width: int, total: int, least: float, sample: int) -> DataFrame:
+    """Links among ``total`` vectors of ``width`` components, told as (a, b, links): a node, one it is grouped with, its links."""
+    spark = usable.sparkSession
     pad = -width % SLICE
     lot = F.pmod(F.xxhash64("node"), F.lit(1 << 30))
     picked = usable.where(lot < max(1000, sample) / total * (1 << 30)).select("vector").toArrow().column("vector")
@@ -163,7 +145,30 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 yield pa.RecordBatch.from_arrays([pa.array(names[told]), pa.array(names[roots[told]]), pa.array(count[told])], names=["a", "b", "links"])
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = work.repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(search, "a long, b long, links long").checkpoint()
+    return work.repartition(partitions, "block").sortWithinPartitions("block").mapInArrow(search, "a long, b long, links long").checkpoint()
+
+
+def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.95, sample: int = 20_000) -> DataFrame:
+    """Links between vectors whose cosine, in double precision, is ``least`` or more.
+
+    Returns for every row ``vec_id``, ``n_links`` (other rows linked directly),
+    ``component_id`` (the smallest id that links reach, its own included) and
+    ``kept`` (its id is the component's). Vectors that are null, zero, or hold null
+    or non-finite components link with nothing, and vectors only with those of
+    their own length, which has an index of its own. Repeated rows link with each
+    other. Centres and codes are fit on about ``sample`` vectors of each length;
+    every vector is indexed and searched for.
+    """
+    spark = vectors.sparkSession
+    shared_dir(spark)
+    wide = F.transform(vector_col, lambda x: x.cast("double"))
+    length = F.sqrt(F.aggregate(wide, F.lit(0.0), lambda total, x: total + x * x))
+    rows = vectors.select(F.col(id_col).alias("vec_id"), F.when((length > 0) & (length < float("inf")), F.col(vector_col)).alias("vector"))
+    rows = rows.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    sizes = rows.where("vector is not null").groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.union, [_links(rows.where(F.size("vector") == size), size, count, least, sample) for size, count in sizes])
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select("a", "b")).join(rows.select("node", "vec_id"), "node")
     least_id = groups.groupBy("component").agg(F.min("vec_id").alias("component_id"))
