@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
 from tidewater.operators.windows import session_starts, us
+from tidewater.session import written
 from tidewater.sources.files import parse_clicks
 from tidewater.sources.tables import read_table
 
@@ -113,7 +114,7 @@ def click_funnel_pattern(spark: SparkSession, base: str, within_us: int = us(30,
         return running(df, ["user"], order, "cTime", [Agg(name, "min", value)], frame="following", include_current=False)
 
     with_cart = later(staged, "_next_cart", F.col("url") == "./cart", "ref", "cTime")
-    with_prod = later(with_cart, "_next_prod", F.col("url").startswith("./prod?"), "ref", "cTime", "_next_cart")
+    with_prod = later(written(with_cart), "_next_prod", F.col("url").startswith("./prod?"), "ref", "cTime", "_next_cart")
     a = with_prod.where(F.col("url") == "./home").drop(BUCKET)
     limit = F.unix_micros("cTime") + F.lit(within_us).cast("long")
     b, c = F.col("_next_prod"), F.col("_next_prod._next_cart")

@@ -17,7 +17,7 @@ from tidewater.operators.joins import interval_join
 from tidewater.operators.scan import Agg, running, with_buckets
 from tidewater.operators.sequences import Stage, find
 from tidewater.operators.windows import us
-from tidewater.session import shared_dir
+from tidewater.session import written
 from tidewater.sources.tables import read_table
 
 KEY = ["device_id"]
@@ -47,12 +47,6 @@ def next_event(df: DataFrame, name: str, fields: list[str], where: Column | None
     return running(df, KEY, _order(), "ts", [Agg(name, "min", value)], frame="following", include_current=False)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder once, for scans that would otherwise each compute it again."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def number_events(df: DataFrame, name: str = "n") -> DataFrame:
     """1-based position of each event within its device, in (ts, event_id) order."""
     return running(df, KEY, _order(), "ts", [Agg(name, "count", F.lit(1))])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.scan import BUCKET, Agg, running, with_buckets
 from tidewater.operators.windows import us, utc_day
+from tidewater.session import written
 from tidewater.sources.tables import READING_IDENTITY, read_table
 
 
@@ -90,7 +91,7 @@ def sensor_above_threshold_runs(spark: SparkSession, base: str) -> DataFrame:
                    [Agg("_prev", "max", F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], F.col("_above").alias("a")))],
                    include_current=False)
     starts = prev.withColumn("_start", F.col("_above") & F.coalesce(~F.col("_prev.a"), F.lit(True)))
-    runs = running(starts, ["id"], order, "rowtime",
+    runs = running(written(starts), ["id"], order, "rowtime",
                    [Agg("_run", "max", F.when(F.col("_start"), F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])))])
     above = runs.where(F.col("_above")).drop(BUCKET)
     # The whole first reading names a run: two runs can start at the same instant.

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Agg, running
+from tidewater.operators.scan import Agg, running, with_buckets
 from tidewater.operators.windows import floor_time, us
+from tidewater.session import written
 from tidewater.sources.tables import read_table
 
 
@@ -63,8 +64,8 @@ WATERMARK_AUDIT_BOUNDED_SQL = _audit_sql("(make_timestamp(epoch_us(pm) - 1000000
 
 def watermark_audit_periodic(spark: SparkSession, base: str, bound_us: int = us(1, "s")) -> DataFrame:
     """Periodic watermark of the running max minus one second; timestamps are raised to the running max."""
-    staged = prior_max(_timed(spark, base), F.col("rowtime"), "_pm")
-    staged = prior_max(staged, F.col("rowtime"), "clamped_ts", include_peers=True)
+    staged = prior_max(with_buckets(_timed(spark, base), "proctime"), F.col("rowtime"), "_pm")
+    staged = prior_max(written(staged), F.col("rowtime"), "clamped_ts", include_peers=True)
     out = staged.withColumn("watermark", _shift(F.col("_pm"), -bound_us))
     return out.select(
         "id", "gateway", "rowtime", "proctime", "clamped_ts", "watermark", _late("watermark").alias("is_late")
