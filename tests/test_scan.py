@@ -76,3 +76,21 @@ def test_hot_key_is_split_across_buckets(spark):
     hot = [r["count"] for r in sizes if r.k == "hot"]
     assert len(hot) == buckets
     assert max(hot) <= 2 * (n / 2) / buckets
+
+
+def test_no_frame_is_computed_anew_for_each_row(spark, capsys):
+    df = _df(spark, _rows(n=20))
+    for peers in (None, "t"):
+        running(df, ["k"], [F.col("t"), F.col("seq")], "t", [Agg("nxt", "min", F.col("v"))], frame="following",
+                include_current=False, peers_col=peers, n_buckets=3).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_peer_frames_look_ahead(spark):
+    rows = _rows(seed=5, n=200)
+    out = running(_df(spark, rows), ["k"], [F.col("t")], "t", [Agg("mx", "max", F.col("v"))],
+                  frame="following", include_current=False, peers_col="t", n_buckets=5).collect()
+    for r in out:
+        later = [x[3] for x in rows if x[0] == r.k and x[1] > r.t and x[3] is not None]
+        assert r.mx == (max(later) if later else None)

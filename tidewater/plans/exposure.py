@@ -9,6 +9,7 @@ from tidewater.functions.weighted import WeightedMean
 from tidewater.operators.scan import Agg, running
 from tidewater.operators.user_aggregate import aggregate_by
 from tidewater.operators.windows import us
+from tidewater.session import written
 from tidewater.sources.tables import read_table
 
 DAY = us(24, "h")
@@ -21,7 +22,7 @@ def sensor_exposure_daily(spark: SparkSession, base: str, longest_us: int = us(1
     same time the highest counts, so repeated and relayed copies change nothing.
     """
     valid = read_table(spark, base, "sensor_readings").where("flag = 1 and rowtime is not null and var2 is not null and not isnan(var2) and var2 <> -9999")
-    readings = valid.groupBy("id", "rowtime").agg(F.max("var2").alias("var2"))
+    readings = written(valid.groupBy("id", "rowtime").agg(F.max("var2").alias("var2")))
     ahead = running(readings, ["id"], [F.col("rowtime")], "rowtime", [Agg("next", "min", F.col("rowtime"))], frame="following", include_current=False)
     begin, end = F.col("begin"), F.col("end")
     held = ahead.withColumn("begin", F.unix_micros("rowtime")).withColumn("end", F.least(begin + longest_us, F.unix_micros("next")))
@@ -30,7 +31,7 @@ def sensor_exposure_daily(spark: SparkSession, base: str, longest_us: int = us(1
     pieces = F.array(piece(begin, F.least(end, midnight)), piece(midnight, F.greatest(end, midnight)))
     by_day = held.select("id", "var2", F.explode(pieces).alias("piece")).select("id", "var2", "piece.*").where("held > 0")
     limits = read_table(spark, base, "sensor_sites").select("id", F.when(~F.isnan("threshold"), F.col("threshold")).alias("threshold"))
-    rows = by_day.join(limits, "id", "left")
+    rows = written(by_day.join(limits, "id", "left"))
     means = aggregate_by(rows, ["id", "day"], ["var2", "held"], WeightedMean())
     above = rows.groupBy("id", "day").agg(F.sum(F.when(F.col("threshold").isNotNull(), F.when(F.col("var2") > F.col("threshold"), F.col("held")).otherwise(0))).alias("above"))
     return means.join(above, ["id", "day"]).select("id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), (F.col("weight") / 1e6).alias("held_s"), F.col("mean").alias("mean_var2"), (F.col("above") / 1e6).alias("above_s"))
