@@ -83,3 +83,20 @@ def test_group_repeat_matches_brute_force(spark, base):
                 expected.append((d, window[0][1], window[-1][1], tuple(x[1] for x in window)))
     got = rows_of_spark(P.cep_group_repeat(spark, base))
     assert_same_rows(got, expected, what="cep_group_repeat")
+
+
+@pytest.mark.parametrize("job", [
+    P.device_overheat_runs,
+], ids=lambda job: job.__name__)
+def test_looking_ahead_takes_one_pass(spark, data_root, monkeypatch, capsys, job):
+    kind = type(spark.range(0))
+    write = kind.checkpoint
+
+    def shown(df, *args):
+        df.explain()
+        return write(df, *args)
+
+    monkeypatch.setattr(kind, "checkpoint", shown)
+    job(spark, os.path.join(data_root, "sf0.001")).explain()
+    plans = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plans and "unboundedfollowing" not in plans
