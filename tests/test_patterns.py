@@ -89,6 +89,7 @@ def test_group_repeat_matches_brute_force(spark, base):
     P.device_overheat_runs,
     P.cep_optional_stage,
     P.alert_topic_publish,
+    P.temperature_alert_patterns,
 ], ids=lambda job: job.__name__)
 def test_looking_ahead_takes_one_pass(spark, data_root, monkeypatch, capsys, job):
     kind = type(spark.range(0))
