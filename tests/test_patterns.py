@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tests.oracle import assert_matches_sql, assert_same_rows, duck, rows_of_spark, rows_of_sql
+from tidewater.plans import curated
 from tidewater.plans import patterns as P
 
 CASES = [
@@ -90,6 +91,7 @@ def test_group_repeat_matches_brute_force(spark, base):
     P.cep_optional_stage,
     P.alert_topic_publish,
     P.temperature_alert_patterns,
+    curated.sensor_incident_report,
 ], ids=lambda job: job.__name__)
 def test_looking_ahead_takes_one_pass(spark, data_root, monkeypatch, capsys, job):
     kind = type(spark.range(0))
