@@ -92,6 +92,7 @@ def test_group_repeat_matches_brute_force(spark, base):
     P.alert_topic_publish,
     P.temperature_alert_patterns,
     curated.sensor_incident_report,
+    P.cep_strict_next,
 ], ids=lambda job: job.__name__)
 def test_looking_ahead_takes_one_pass(spark, data_root, monkeypatch, capsys, job):
     kind = type(spark.range(0))
