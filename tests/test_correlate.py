@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck
+from tidewater.operators.joins import window_pairs_sliding
 from tidewater.plans import correlate as J
 
 CASES = [
@@ -22,3 +24,15 @@ def base(request, data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, base, job, sql):
     assert_matches_sql(job(spark, base), duck(base), sql, tol=1e-9, what=job.__name__)
+
+
+def test_rows_are_not_copied_to_their_windows_before_they_meet(spark, capsys):
+    side = spark.createDataFrame([("a", t) for t in (0, 3, 9, 14)], "k string, t long").withColumn("ts", F.timestamp_micros("t"))
+    left, right = side.select("k", F.col("ts").alias("lt")), side.select(F.col("k").alias("rk"), F.col("ts").alias("rt"))
+    pairs = window_pairs_sliding(left, right, "k", "rk", "lt", "rt", 10, 2)
+    got = sorted((r.l, r.r, r.w) for r in pairs.select(*[F.unix_micros(c).alias(n) for c, n in (("lt", "l"), ("rt", "r"), ("window_start", "w"))]).collect())
+    times = (0, 3, 9, 14)
+    assert got == sorted((a, b, w) for a in times for b in times for w in range(-10, 16, 2) if w <= min(a, b) and max(a, b) < w + 10)
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "_window" in plan[:plan.index("Join")]  # the plan lists its last step first

@@ -119,16 +119,16 @@ def window_pairs_tumbling(left: DataFrame, right: DataFrame, left_key: str, righ
 
 def window_pairs_sliding(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                          left_time: str, right_time: str, size_us: int, slide_us: int) -> DataFrame:
-    """Pairs with equal keys once for every sliding window holding both; adds ``window_start``."""
-    k = size_us // slide_us
-
-    def starts(ts: Column) -> Column:
-        last = F.unix_micros(floor_time(ts, slide_us))
-        return F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.timestamp_micros(last - i.cast("long") * F.lit(slide_us).cast("long")))
-        )
+    """Pairs with equal keys once for every sliding window holding both; adds ``window_start``.
 
-    l2 = left.withColumn("window_start", starts(F.col(left_time)))
-    r2 = right.withColumn("_rw", starts(F.col(right_time)))
-    cond = (l2[left_key] == r2[right_key]) & (l2["window_start"] == r2["_rw"])
-    return l2.join(r2, cond, "inner").drop("_rw")
+    Rows meet once, as pairs less than a window apart, and only then come the
+    windows that a pair shares. So rows are not copied to all their windows.
+    """
+    k = size_us // slide_us
+    near = k * slide_us - 1
+    pairs = interval_join(left, right, left_key, right_key, left_time, right_time, -near, near)
+    slide = F.lit(slide_us).cast("long")
+    latest = [F.floor(F.unix_micros(t) / slide) for t in (left_time, right_time)]  # each row's last window, counted in slides
+    first, last = F.greatest(*latest) - (k - 1), F.least(*latest)
+    shared = pairs.withColumn("_window", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return shared.withColumn("window_start", F.timestamp_micros(F.col("_window") * slide)).drop("_window")
