@@ -2,8 +2,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from tidewater.operators import layout
 from tidewater.operators.scan import Agg, running
-from tidewater.operators.windows import session_starts
+from tidewater.operators.windows import session_starts, sessions
 
 
 def _rows(seed=7, n=400):
@@ -94,3 +95,18 @@ def test_peer_frames_look_ahead(spark):
     for r in out:
         later = [x[3] for x in rows if x[0] == r.k and x[1] > r.t and x[3] is not None]
         assert r.mx == (max(later) if later else None)
+
+
+def test_sessions_of_null_keys_and_long_gaps_cross_ranges(spark):
+    # The first row's gap reaches over two later time ranges; a null key is a key like any other.
+    rows = [(k, t, 100 if t == 0 else 3) for k in (None, "a") for t in (0, 20, 50, 90, 101, 140)]
+    df = spark.createDataFrame(rows, "k string, t long, gap long").withColumn("ts", F.timestamp_micros("t"))
+    out = sessions(df, ["k"], "ts", F.col("gap"), {"n": ("count", F.lit(1))}, n_buckets=4)
+    got = {(r.k, r.s, r.e, r.n) for r in out.select("k", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"), "n").collect()}
+    assert got == {(k, *rest) for k in (None, "a") for rest in ((0, 100, 4), (101, 104, 1), (140, 143, 1))}
+
+
+def test_sessions_spread_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(layout.tasks_for, "__defaults__", (None, 100))
+    df = spark.range(5000).select((F.col("id") % 500).alias("k"), F.timestamp_micros(F.col("id") * 1000).alias("ts"))
+    assert session_starts(df, ["k"], "ts", F.lit(5), n_buckets=3).rdd.getNumPartitions() == 50

@@ -11,6 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(df: DataFrame, least: int | None = None, rows: int = ROWS_PER_TASK) -> int:
+    """So many tasks that each gets about ``rows`` rows at most, and ``least`` (by default one per task slot) in any case."""
+    return max(least or df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+
+
 def hash_part(key: Column, n: int) -> Column:
     """A partition number in 0..n-1 that depends only on the key's value."""
     return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")

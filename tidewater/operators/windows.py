@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.layout import tasks_for
 from tidewater.operators.scan import BUCKET, with_buckets
 from tidewater.session import shared_dir
 
@@ -70,10 +71,11 @@ def sliding_by_panes(
     )
 
 
-def _within_ranges(df: DataFrame, keys: list[str], ts: str, gap_us: Column, n_buckets: int | None) -> DataFrame:
+def _within_ranges(df: DataFrame, keys: list[str], ts: str, gap_us: Column, n_buckets: int | None, tasks: int) -> DataFrame:
     """Add each row's time range, ``_span_end`` and ``_local``: its session's start (micros) as seen inside the range."""
     micros = F.unix_micros(F.col(ts))
     staged = with_buckets(df.withColumn("_span_end", micros + gap_us), ts, n_buckets).withColumn("_t", micros)
+    staged = staged.repartition(tasks, *keys, BUCKET)
     by_time = Window.partitionBy(*keys, BUCKET).orderBy("_t")
     reach = F.max("_span_end").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
     starts = F.when(F.col("_reach").isNull() | (F.col("_t") > F.col("_reach")), F.col("_t"))
@@ -81,7 +83,7 @@ def _within_ranges(df: DataFrame, keys: list[str], ts: str, gap_us: Column, n_bu
     return staged.withColumn("_reach", reach).withColumn("_local", local).drop("_t", "_reach")
 
 
-def _across_ranges(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
+def _across_ranges(rows: DataFrame, keys: list[str], out: str, tasks: int) -> DataFrame:
     """Turn ``_local`` starts into session starts: a session that an earlier range reaches into began there.
 
     One row per key and range says how far earlier ranges reach and where their
@@ -92,14 +94,11 @@ def _across_ranges(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.withColumn("_carried", F.max("_end").over(earlier))
     began = F.when(F.col("_carried").isNull() | (F.col("_last") > F.col("_carried")), F.col("_last"))
-    carry = carry.withColumn("_open", F.max(began).over(earlier)).select(
-        *[F.col(c).alias(f"_carry_{c}") for c in own], "_carried", "_open"
-    )
-    joined = rows.join(carry, [F.col(c).eqNullSafe(F.col(f"_carry_{c}")) for c in own], "left")
+    place = F.struct(*own).alias("_place")  # one value for key and range, in which null equals null
+    carry = carry.withColumn("_open", F.max(began).over(earlier)).select(place, "_carried", "_open")
+    joined = rows.select("*", place).repartition(tasks, "_place").join(carry, "_place", "left")
     start = F.when(F.col("_carried").isNull() | (F.col("_local") > F.col("_carried")), F.col("_local")).otherwise(F.col("_open"))
-    return joined.withColumn(out, F.timestamp_micros(start)).drop(
-        *[f"_carry_{c}" for c in own], "_carried", "_open", "_local", BUCKET
-    )
+    return joined.withColumn(out, F.timestamp_micros(start)).drop("_place", "_carried", "_open", "_local", BUCKET)
 
 
 def session_starts(
@@ -119,7 +118,8 @@ def session_starts(
     ``_span_end`` (micros) for computing the session end. ``sessions`` is
     cheaper where only totals per session are needed.
     """
-    return _across_ranges(_within_ranges(df, keys, ts, gap_us, n_buckets), keys, out)
+    tasks = tasks_for(df)
+    return _across_ranges(_within_ranges(df, keys, ts, gap_us, n_buckets, tasks), keys, out, tasks)
 
 
 def sessions(
@@ -140,10 +140,11 @@ def sessions(
     first = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
     second = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
     shared_dir(df.sparkSession)
-    local = _within_ranges(df, keys, ts, gap_us, n_buckets).groupBy(*keys, BUCKET, "_local").agg(
+    tasks = tasks_for(df)
+    local = _within_ranges(df, keys, ts, gap_us, n_buckets, tasks).groupBy(*keys, BUCKET, "_local").agg(
         F.max("_span_end").alias("_span_end"), *[first[kind](value).alias(name) for name, (kind, value) in aggs.items()]
     ).checkpoint()
-    return _across_ranges(local, keys, "session_start").groupBy(*keys, "session_start").agg(
+    return _across_ranges(local, keys, "session_start", tasks).groupBy(*keys, "session_start").agg(
         F.timestamp_micros(F.max("_span_end")).alias("session_end"),
         *[second[kind](F.col(name)).alias(name) for name, (kind, _) in aggs.items()],
     )
