@@ -2,8 +2,10 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck, rows_of_sql
+from tidewater.operators.layout import by_rule
 from tidewater.plans import layouts as L
 
 
@@ -94,3 +96,16 @@ def test_layouts_balance_at_scale(spark, data_root):
     reb = [r["count"] for r in L.readings_rebalance(spark, base).groupBy("part").count().collect()]
     mean = sum(reb) / 32
     assert sum(reb) >= 32_000 and len(reb) == 32 and all(0.9 * mean <= c <= 1.1 * mean for c in reb)
+
+
+def _made_up(spark, n):
+    return spark.range(n).select(F.when(F.col("id") % 2 == 0, "x").otherwise(F.concat(F.lit("s"), F.col("id") % 9)).alias("key"), "id")
+
+
+def test_large_partition_by_rule_is_laid_out_in_pieces(spark):
+    rule = F.when(F.col("key") == "x", 0).otherwise(1)
+    placed = by_rule(_made_up(spark, 6000), rule, 2, rows=500).withColumn("task", F.spark_partition_id())
+    counts = placed.groupBy("task", "part").count().collect()
+    assert sum(c["count"] for c in counts) == 6000
+    assert len({c.task for c in counts}) == len(counts) >= 12  # a piece holds rows of one partition only
+    assert max(c["count"] for c in counts) < 1000

@@ -30,9 +30,15 @@ def by_hash(df: DataFrame, key: str, n: int) -> DataFrame:
     return staged.repartitionById(n, F.col("part"))
 
 
-def by_rule(df: DataFrame, part: Column, n: int) -> DataFrame:
-    """Rows placed by a user rule that computes the partition number."""
-    return df.withColumn("part", part.cast("int")).repartitionById(n, F.col("part"))
+def by_rule(df: DataFrame, part: Column, n: int, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows placed by a user rule that computes the partition number.
+
+    Where the ``n`` partitions would get more than ``rows`` rows on average, each is laid out in
+    several pieces, so that no task has to take a whole one. A piece holds rows of one partition only.
+    """
+    pieces = -(-tasks_for(df, n, rows) // n)
+    piece = F.pmod(F.xxhash64(*df.columns), F.lit(pieces)).cast("int")
+    return df.withColumn("part", part.cast("int")).repartitionById(n * pieces, F.col("part") * pieces + piece)
 
 
 def by_range(df: DataFrame, col: str, n: int) -> DataFrame:
