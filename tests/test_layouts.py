@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql, duck, rows_of_sql
-from tidewater.operators.layout import by_rule
+from tidewater.operators.layout import by_rule, tasks_for
 from tidewater.plans import layouts as L
 
 
@@ -109,3 +109,8 @@ def test_large_partition_by_rule_is_laid_out_in_pieces(spark):
     assert sum(c["count"] for c in counts) == 6000
     assert len({c.task for c in counts}) == len(counts) >= 12  # a piece holds rows of one partition only
     assert max(c["count"] for c in counts) < 1000
+
+
+def test_sorted_partitions_grow_in_number_with_the_rows(spark):
+    assert tasks_for(_made_up(spark, 6000), 16, rows=100) == 60
+    assert tasks_for(_made_up(spark, 600), 16, rows=100) == 16

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.layout import by_hash, by_range, by_rule, clustered_sorted, hash_part, round_robin
+from tidewater.operators.layout import by_hash, by_range, by_rule, clustered_sorted, hash_part, round_robin, tasks_for
 from tidewater.operators.scan import Agg, running
 from tidewater.sources.tables import READING_COLUMNS, read_table
 
@@ -43,10 +43,14 @@ FROM sensor_readings
 """
 
 
-def readings_sorted_within_partitions(spark: SparkSession, base: str, partitions: int = 16) -> DataFrame:
-    """Readings clustered by sensor into partitions, each sorted by (id, rowtime), without a total order."""
+def readings_sorted_within_partitions(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Readings clustered by sensor into partitions, each sorted by (id, rowtime), without a total order.
+
+    There are 16 partitions, or more where they would get over a million rows each.
+    """
+    r = _readings(spark, base)
     order = [F.col("id"), F.col("rowtime").asc_nulls_first(), F.col("proctime"), F.col("gateway")]
-    return clustered_sorted(_readings(spark, base), "id", order, partitions)
+    return clustered_sorted(r, "id", order, partitions or tasks_for(r, 16))
 
 
 def readings_hash_layout(spark: SparkSession, base: str, partitions: int = 64) -> DataFrame:
