@@ -198,6 +198,45 @@ def test_language_model_learns_from_every_text(spark, monkeypatch):
     assert learned.sum() >= counts.distinct - 2 * recurrent_lm.WINDOW
 
 
+
+def test_language_model_gradients_match_differences():
+    random = np.random.default_rng(3)
+    words = np.array([5, 7, 70, 700, 4000, recurrent_lm.REST])
+    known = recurrent_lm.Counts(np.arange(6), np.full(6, 10), words, 60, 6, 10, 1)
+    w = recurrent_lm.first_weights(known)
+    w.classes[:], w.words[:], w.word_bias[:] = (random.standard_normal(x.shape) * 0.3 for x in (w.classes, w.words, w.word_bias))
+    ids, goals = random.choice(words, (4, 9)), random.choice(words, (4, 9))
+    start = np.zeros((9, recurrent_lm.HIDDEN), np.float32)
+
+    def loss():
+        state, total = start, 0.0
+        for now, goal in zip(ids, goals):
+            state = recurrent_lm.step(w, state, now)[0]
+            total -= recurrent_lm.log_chances(w, state, goal).astype(np.float64).sum()
+        return total / ids.size
+
+    slopes = recurrent_lm.Weights(*(np.zeros_like(x) for x in w))
+    _, rows, read = recurrent_lm._gradients(w, slopes, start, ids, goals)
+    slopes.read[rows] = read
+    assert rows.tolist() == sorted(set(ids.ravel().tolist()))
+    for values, slope in zip(w, slopes):
+        for place in np.argsort(-np.abs(slope), axis=None)[:3]:
+            old, ends = values.flat[place], []
+            for change in (0.02, -0.02):
+                values.flat[place] = old + change
+                ends.append(loss())
+            values.flat[place] = old
+            assert abs((ends[0] - ends[1]) / 0.04 - slope.flat[place]) < 1e-3 + 0.02 * abs(slope.flat[place])
+
+
+def test_scores_search_once_for_each_group_of_texts(monkeypatch):
+    w = recurrent_lm.first_weights(recurrent_lm.Counts(np.arange(2), np.full(2, 10), np.arange(2), 20, 2, 0, 0))
+    search, calls = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda *args: calls.append(1) or search(*args))
+    scores = recurrent_lm.score_texts(w, np.zeros(330, int), np.array([0, 300, 300, 330]))
+    assert np.allclose(scores, np.array([300, 0, 30]) * np.log(10 / 20.5), rtol=1e-5)
+    assert len(calls) <= 1 + -(-300 // 64)
+
 def test_near_vectors_match_brute_force(spark):
     dice = np.random.default_rng(0)
     base = dice.standard_normal((300, 30))

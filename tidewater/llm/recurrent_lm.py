@@ -97,55 +97,86 @@ def first_weights(counts: Counts) -> Weights:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """The logistic function of each value, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def step(w: Weights, state: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """The state after reading one word per row, and the values that backpropagation needs."""
-    carried, seen = state @ w.carry, w.read[ids]
+    carried, seen = state @ w.carry, w.read.take(ids, axis=0)
     gates = _sigmoid(seen[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])
     reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(seen[:, 2 * HIDDEN :] + reset * carried[:, 2 * HIDDEN :])
-    return new + keep * (state - new), reset, keep, new, carried[:, 2 * HIDDEN :]
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    new = reset * carried[:, 2 * HIDDEN :]
+    new += seen[:, 2 * HIDDEN :]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= keep
+    after += new
+    return after, reset, keep, new, carried[:, 2 * HIDDEN :]
+
+
+def _log_softmax_at(x: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The logarithm of each column's softmax at one place; overwrites ``x``."""
+    x -= x.max(axis=0)
+    there = x[places, np.arange(len(places))]
+    np.exp(x, out=x)
+    return there - np.log(x.sum(axis=0))
 
 
 def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """Rows of known words in order of their class, and where each class begins and ends among them."""
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.int16), kind="stable")  # short integers sort by their digits
     cuts = np.searchsorted(targets[order], np.arange(CLASSES + 1) * PER_CLASS).tolist()
     return order[: cuts[-1]], [(c, a, b) for c, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
 
 
-def _within_class(w: Weights, states: np.ndarray, classes: np.ndarray, parts: list[tuple[int, int, int]]) -> np.ndarray:
-    """Scores of all words of each row's class; rows are in order of their class."""
-    out = w.word_bias[classes]
+def _of_classes(w: Weights, states: np.ndarray) -> np.ndarray:
+    """Scores of all classes, in a column for each state: totals over long rows take fewer steps than over short ones."""
+    out = w.classes.T @ states.T
+    out += w.class_bias[:, None]
+    return out
+
+
+def _within_class(w: Weights, states: np.ndarray, parts: list[tuple[int, int, int]]) -> np.ndarray:
+    """Scores of all words of each state's class, in a column for each state; states are in order of their class."""
+    out = np.empty((PER_CLASS, len(states)), np.float32)
     for c, a, b in parts:
-        out[a:b] += states[a:b] @ w.words[c].T
+        np.add(w.words[c] @ states[a:b].T, w.word_bias[c][:, None], out=out[:, a:b])
     return out
 
 
 def log_chances(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithm of each target's chance; for words outside the vocabulary, of their class."""
-    out = _log_softmax(states @ w.classes + w.class_bias)[np.arange(len(targets)), np.minimum(targets // PER_CLASS, CLASSES)]
+    out = _log_softmax_at(_of_classes(w, states), np.minimum(targets // PER_CLASS, CLASSES))
     order, parts = _by_class(targets)
-    classes, places = np.divmod(targets[order], PER_CLASS)
-    out[order] += _log_softmax(_within_class(w, states[order], classes, parts))[np.arange(len(order)), places]
+    out[order] += _log_softmax_at(_within_class(w, states.take(order, axis=0), parts), targets[order] % PER_CLASS)
     return out
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    """The softmax of each row, in place."""
-    x -= x.max(axis=1, keepdims=True)
+    """The softmax of each column, in place."""
+    x -= x.max(axis=0)
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x *= 1 / x.sum(axis=0)
     return x
 
 
+def _sum_by(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids, and the sum of the rows of each; most ids have a single row, which needs no adding."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    times = np.diff(np.append(first, len(ids)))
+    sums, often = rows.take(order[first], axis=0), times > 1
+    if often.any():
+        sums[often] = np.add.reduceat(rows.take(order[np.repeat(often, times)], axis=0), np.cumsum(times[often]) - times[often])
+    return ids[first], sums
+
+
 def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Backpropagate one window of ``ids[time, lane]`` into ``grads``, which are zero before.
 
@@ -162,23 +193,22 @@ def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, t
     flat, goal = np.concatenate(states), targets.ravel()
     counted = goal != START
     scale = np.float32(1 / max(1, int(counted.sum())))
-    chance = _softmax(flat @ w.classes + w.class_bias)
-    chance[np.arange(len(goal)), np.minimum(goal // PER_CLASS, CLASSES)] -= 1
-    chance *= (counted * scale)[:, None]
-    grads.classes[:], grads.class_bias[:] = flat.T @ chance, chance.sum(axis=0)
-    back = chance @ w.classes.T
+    chance = _softmax(_of_classes(w, flat))
+    chance[np.minimum(goal // PER_CLASS, CLASSES), np.arange(len(goal))] -= 1
+    chance *= counted * scale
+    grads.classes[:], grads.class_bias[:] = (chance @ flat).T, chance.sum(axis=1)
+    back = chance.T @ w.classes.T
     order, parts = _by_class(goal)
     if parts:
-        classes, places = np.divmod(goal[order], PER_CLASS)
-        seen = flat[order]
-        inner = _softmax(_within_class(w, seen, classes, parts))
-        inner[np.arange(len(order)), places] -= 1
+        seen = flat.take(order, axis=0)
+        inner = _softmax(_within_class(w, seen, parts))
+        inner[goal[order] % PER_CLASS, np.arange(len(order))] -= 1
         inner *= scale
-        grads.word_bias[[c for c, _, _ in parts]] = np.add.reduceat(inner, [a for _, a, _ in parts])
+        grads.word_bias[[c for c, _, _ in parts]] = np.add.reduceat(inner, [a for _, a, _ in parts], axis=1).T
         up = np.empty_like(seen)
         for c, a, b in parts:
-            np.matmul(inner[a:b].T, seen[a:b], out=grads.words[c])
-            np.matmul(inner[a:b], w.words[c], out=up[a:b])
+            np.matmul(inner[:, a:b], seen[a:b], out=grads.words[c])
+            np.matmul(inner[:, a:b].T, w.words[c], out=up[a:b])
         back[order] += up
     back = back.reshape(*ids.shape, HIDDEN)
     before, reset, keep, new, carried = (np.stack(x) for x in zip(*kept))
@@ -196,9 +226,7 @@ def _gradients(w: Weights, grads: Weights, state: np.ndarray, ids: np.ndarray, t
         later = (up * keep[t] + carry[t] @ back_carry) * going[t]
     read[:, :, : 2 * HIDDEN] = carry[:, :, : 2 * HIDDEN]
     grads.carry[:] = before.reshape(-1, HIDDEN).T @ carry.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(ids.ravel(), kind="stable")
-    rows, first = np.unique(ids.ravel()[order], return_index=True)
-    return state, rows, np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first)
+    return state, *_sum_by(ids.ravel(), read.reshape(-1, 3 * HIDDEN))
 
 
 def _shaped(flat: np.ndarray, like: Weights) -> Weights:
@@ -330,12 +358,13 @@ def score_texts(w: Weights, ids: np.ndarray, bounds: np.ndarray, lanes: int = 25
     order = np.argsort(-sizes, kind="stable")
     for group in (order[k : k + lanes] for k in range(0, len(order), lanes)):
         state, last = np.zeros((len(group), HIDDEN), np.float32), np.full(len(group), START)
+        places, going_at = bounds[group], np.searchsorted(-sizes[group], -np.arange(sizes[group[0]])).tolist()
         for begin in range(0, int(sizes[group[0]]), window):
             states, goals, rows = [], [], []
             for t in range(begin, min(begin + window, int(sizes[group[0]]))):
-                going = int(np.searchsorted(-sizes[group], -t))
+                going = going_at[t]
                 state = step(w, state[:going], last[:going])[0]
-                last = ids[bounds[group[:going]] + t]
+                last = ids[places[:going] + t]
                 states.append(state)
                 goals.append(last)
                 rows.append(group[:going])
