reading_event_session_join: leave out rows that meet nothing before forming sessions

Symptom: reading_event_session_join shuffled nine times the data it read.
Evidence: at ten times the rows of sf0.1 it read 0.08 GB and wrote 748 MB of shuffle data: all times were made distinct, put into sessions in two steps, then joined back to all readings and events, to give 1227 pairs.
Fix: readings and events meet once, per sensor and hour; sessions that hold only one of the two are left out there, and the rest carry their columns along, so nothing is joined back.
Effect: at 1 GB of input CPU 1198 -> 337 s, shuffle 8.51 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 445 -> 306 MB; at 6 GB of input CPU 5385 -> 1150 s, shuffle 44.35 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 3.46 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 310 MB; with hot keys, at 1 GB of input CPU 1167 -> 317 s, shuffle 8.41 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.57 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 445 -> 310 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Agg, running
-from tidewater.operators.windows import floor_time
+from tidewater.operators.windows import floor_time, us
 
 
 def attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -132,3 +132,25 @@ def window_pairs_sliding(left: DataFrame, right: DataFrame, left_key: str, right
     first, last = F.greatest(*latest) - (k - 1), F.least(*latest)
     shared = pairs.withColumn("_window", F.explode(F.when(first <= last, F.sequence(first, last))))
     return shared.withColumn("window_start", F.timestamp_micros(F.col("_window") * slide)).drop("_window")
+
+
+def may_share_session(rows: DataFrame, key: str, ts: str, side: str, gap_us: int, span_us: int = us(1, "h")) -> DataFrame:
+    """Leave out rows whose session, with a fixed gap, certainly holds one value of ``side`` only.
+
+    Rows meet per key in spans of time, so a hot key is spread over tasks. A session that
+    comes within the gap of its span's edge may go on in the next span, so it is kept. What
+    is left out are whole sessions, so all others stay as they are. Rows without a key or a time go too.
+    """
+    t, span = F.col("_t"), F.lit(span_us).cast("long")
+    edge = lambda first, last: (F.pmod(first, span) < gap_us) | (F.pmod(last, span) >= span - gap_us)
+    timed = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn("_t", F.unix_micros(ts))
+    by_time = Window.partitionBy(key, "_span").orderBy("_t")
+    begins, ends = t - F.lag(t).over(by_time) > gap_us, F.lead(t).over(by_time) - t > gap_us
+    placed = timed.withColumn("_span", F.floor(t / span)).withColumns({
+        "_begins": F.coalesce(begins, F.lit(True)), "_ends": F.coalesce(ends, F.lit(True))})
+    # Most sessions of sparse data are a single row, which needs no more than a look at its neighbours.
+    several = placed.where(~(F.col("_begins") & F.col("_ends")) | edge(t, t))
+    session = Window.partitionBy(key, "_span", "_first")
+    told = several.withColumn("_first", F.max(F.when(F.col("_begins"), t)).over(by_time)).withColumns({
+        "_last": F.max(t).over(session), "_mixed": F.min(side).over(session) != F.max(side).over(session)})
+    return told.where(F.col("_mixed") | edge(F.col("_first"), F.col("_last"))).select(*rows.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import asof_latest, interval_join, window_pairs_sliding, window_pairs_tumbling
+from tidewater.operators.joins import asof_latest, interval_join, may_share_session, window_pairs_sliding, window_pairs_tumbling
 from tidewater.operators.windows import session_starts, us
 from tidewater.session import shared_dir
 from tidewater.sources.tables import read_table
@@ -77,19 +77,17 @@ WHERE r.rowtime IS NOT NULL
 def reading_event_session_join(spark: SparkSession, base: str, gap_us: int = us(10, "ms")) -> DataFrame:
     """Readings and events of the same sensor in one session (10 ms gap) formed over both inputs together."""
     r, e = _two(spark, base)
-    times = r.select("id", F.col("rowtime").alias("t")).unionByName(
-        e.select(F.col("device_id").alias("id"), F.col("event_ts").alias("t"))
-    ).distinct()
+    both = r.withColumns({"t": F.col("rowtime"), "is_event": F.lit(False)}).unionByName(
+        e.select(F.col("device_id").alias("id"), "event_id", F.col("event_ts").alias("t"), F.lit(True).alias("is_event")),
+        allowMissingColumns=True)
     # Both are read several times below, so they are written once to the shared folder.
     shared_dir(spark)
-    labelled = session_starts(times.checkpoint(), ["id"], "t", F.lit(gap_us).cast("long")).checkpoint()
+    near = may_share_session(both, "id", "t", "is_event", gap_us).checkpoint()
+    labelled = session_starts(near, ["id"], "t", F.lit(gap_us).cast("long")).checkpoint()
     sessions = labelled.groupBy("id", "session_start").agg(F.timestamp_micros(F.max("_span_end")).alias("session_end"))
-    # Each time belongs to exactly one session; attach it to each reading and event, then pair by session.
-    point = labelled.select("id", "t", "session_start")
-    rs = r.join(point.withColumnRenamed("t", "rowtime"), ["id", "rowtime"])
-    es = e.withColumnRenamed("device_id", "id").join(point.withColumnRenamed("t", "event_ts"), ["id", "event_ts"])
-    pairs = rs.join(es, ["id", "session_start"]).join(sessions.select("id", "session_start", "session_end"),
-                                                      ["id", "session_start"])
+    rs = labelled.where(~F.col("is_event")).select("id", "session_start", "rowtime", "proctime", "gateway", "var1")
+    es = labelled.where("is_event").select("id", "session_start", "event_id")
+    pairs = rs.join(es, ["id", "session_start"]).join(sessions, ["id", "session_start"])
     return pairs.select("id", "session_start", "session_end", "rowtime", "proctime", "gateway", "var1", "event_id")
 
 
